@@ -610,3 +610,26 @@ def dq_checks_log_job(spark: SparkSession, source_dir: str) -> DataFrame:
     gate = FeedGate(spark, new_run_dir(spark, "dq_checks_log"), feed.schema)
     log = gate.run(feed, read_table(spark, source_dir, "goods"))
     return log.select("report_date", *C.RESULT_COLUMNS, "published")
+
+
+def export_sales_fact(spark: SparkSession, source_dir: str, url: str, table: str, max_connections: int = 4,
+                      properties: dict | None = None) -> DataFrame:
+    """Replace a database table with the daily sales fact; return the table read back."""
+    from martkit.sources.jdbc import jdbc_replace
+
+    props = dict(properties or {})
+    jdbc_replace(sales_fact(current_rows(_feed(spark, source_dir))), url, table, max_connections, props)
+    return spark.read.options(preferTimestampNTZ="true", **props).jdbc(url, table).select(
+        "date_id", "item_id", "customer_id", "city_id", "quantity", "payment_amount")
+
+
+def approx_top_goods(feed: DataFrame, top: int = 20) -> DataFrame:
+    """Most frequently sold items over all rows (repeats counted), from one bounded-memory pass."""
+    from martkit.operators.sketches import top_items
+
+    return top_items(feed, "item_id", top).select(F.col("item").alias("item_id"),
+                                                  F.col("est_count").alias("est_rows"))
+
+
+def approx_top_goods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_top_goods(_feed(spark, source_dir))

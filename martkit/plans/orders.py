@@ -331,3 +331,21 @@ def closed_orders_snapshot_job(spark: SparkSession, source_dir: str, month: dt.d
         month = dt.date(latest.year, latest.month, 1)
     location = location or f"{new_run_dir(spark, 'closed_orders_snapshot')}/{table_name}"
     return store_named_table(spark, closed_orders_of_month(orders, month), table_name, location)
+
+
+def approx_order_cost_quantiles(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per month: exact order count and approximate quartiles and 95th percentile of cost.
+
+    Each quantile is a cost of that month whose rank is within ``1/accuracy``
+    of the requested fraction of the month's orders.
+    """
+    qs = F.percentile_approx("cost", [0.25, 0.5, 0.75, 0.95], accuracy)
+    per_month = orders.filter(F.col("cost").isNotNull()).groupBy(
+        F.trunc(F.to_date("order_ts"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), qs.alias("_q"))
+    return per_month.select("month", "orders", *[F.col("_q")[i].cast("decimal(18,2)").alias(name)
+                                                 for i, name in enumerate(["p25", "p50", "p75", "p95"])])
+
+
+def approx_order_cost_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_order_cost_quantiles(_orders(spark, source_dir))
