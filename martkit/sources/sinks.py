@@ -54,7 +54,10 @@ def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, partitio
     """
     table_cols = spark.table(name).columns
     staged = stage(rows.select(*table_cols))
-    staged.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(partition_col).parquet(table_location(spark, name))
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
     if touched is None:
         return
     present = {r[0] for r in staged.select(partition_col).distinct().collect()}
@@ -68,6 +71,12 @@ def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, partitio
                   f"{_sql_literal(value, dtype)}) SELECT {nulls} WHERE false")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
 def replace_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace all rows of the unpartitioned table ``name`` (``rows`` may read ``name``)."""
     staged = stage(rows.select(*spark.table(name).columns))
