@@ -87,7 +87,7 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
                  sum_cols: Sequence[str] = (), lag_cols: Sequence[str] = (),
                  lead_cols: Sequence[str] = (), split_points: int = 128,
                  rows_per_range: int = 2000, total_rows: int | None = None,
-                 seed: int = 17) -> DataFrame:
+                 seed: int = 17, materialize: bool = True) -> DataFrame:
     """Add positions and running values within ``group_cols`` under ``order``.
 
     ``order`` must be a total order within a group (end it with a unique
@@ -98,9 +98,15 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
       ``sum_cols`` column (NULLs count as 0);
     * ``prev_<c>`` and ``prev2_<c>`` -- the previous two values of each
       ``lag_cols`` column; ``next_<c>`` -- the next value of each ``lead_cols``.
+
+    The input is read by four passes (count, sample, segment edges, result);
+    with ``materialize`` it is checkpointed once so costly inputs are not
+    recomputed by each pass.
     """
     spark = df.sparkSession
     group_cols, order = list(group_cols), list(order)
+    if materialize:
+        df = df.checkpoint(eager=True)
     n = df.count() if total_rows is None else total_rows
     k = max(0, min(split_points, n // max(1, rows_per_range)))
 
@@ -239,9 +245,11 @@ def ntile_expr(position: Column, n: int, buckets: int) -> Column:
 
 
 def equal_count_scores(df: DataFrame, order: Sequence[Sort], buckets: int, score_col: str,
-                       **scan_options) -> DataFrame:
+                       materialize: bool = True, **scan_options) -> DataFrame:
     """Table-wide ``ntile(buckets)`` over ``order`` without a single-partition sort."""
+    if materialize:
+        df = df.checkpoint(eager=True)
     n = df.count()
-    scanned = ordered_scan(df, [], order, total_rows=n, **scan_options)
+    scanned = ordered_scan(df, [], order, total_rows=n, materialize=False, **scan_options)
     return scanned.withColumn(score_col, ntile_expr(F.col("_pos"), n, buckets)) \
         .drop("_pos", "_group_rows")

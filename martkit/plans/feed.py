@@ -264,18 +264,39 @@ def feed_not_null_check(feed: DataFrame) -> DataFrame:
                                           ["customer_id", "event_at", "payment_amount"], blocking=True)])
 
 
+def _distinct_text(df: DataFrame, c: str) -> Column:
+    """A text form that is equal exactly when the values are equal (0.0 and -0.0 are one value)."""
+    from pyspark.sql import types as T_
+
+    col = F.col(c)
+    if isinstance(df.schema[c].dataType, (T_.DoubleType, T_.FloatType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
-    """Rows, NULLs, exact distinct values, minimum and maximum (as text) of every column, in one pass."""
+    """Rows, NULLs, exact distinct values, minimum and maximum (as text) of every column.
+
+    Counts, minima and maxima come from one aggregate. Distinct values are
+    counted over (column, value) pairs stacked into one narrow column, a
+    single two-phase aggregate, instead of one distinct aggregate per column.
+    """
+    cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(c).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}"),
-                 F.min(c).cast("string").alias(f"_lo{i}"), F.max(c).cast("string").alias(f"_hi{i}")]
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                     (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
-                     F.col(f"_d{i}").cast("long").alias("distinct_values"),
-                     F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value"))
-            for i, c in enumerate(df.columns)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    for i, c in enumerate(cols):
+        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).cast("string").alias(f"_lo{i}"),
+                 F.max(c).cast("string").alias(f"_hi{i}")]
+    per_column = df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
+                 (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"), F.col(f"_lo{i}").alias("min_value"),
+                 F.col(f"_hi{i}").alias("max_value")) for i, c in enumerate(cols)])))
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_i"), _distinct_text(df, c).alias("_v")) for i, c in enumerate(cols)])).alias("_s")) \
+        .select("_s.*").filter(F.col("_v").isNotNull())
+    distinct = stacked.groupBy("_i").agg(F.count_distinct("_v").alias("distinct_values"))
+    return per_column.join(distinct, "_i", "left").orderBy("_i").select(
+        "column_name", "rows", "nulls", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+        "min_value", "max_value")
 
 
 # ---------------------------------------------------------------- gated publishing
@@ -354,11 +375,14 @@ class FeedWarehouse:
     or twice, gives the same tables as ``load_all``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    OUTPUTS = ("staging", "sales_fact", "retention", "customer_dim", "item_dim", "city_dim")
+
+    def __init__(self, spark: SparkSession, root: str, outputs: tuple[str, ...] = OUTPUTS):
+        """``outputs`` names the tables to maintain besides the current rows (default: all)."""
         self.spark, self.root = spark, root
+        self.outputs = set(outputs)
         tag = uuid.uuid4().hex[:12]
-        self.t = {k: f"feed_{k}_{tag}" for k in
-                  ("staging", "current", "sales_fact", "retention", "customer_dim", "item_dim", "city_dim")}
+        self.t = {k: f"feed_{k}_{tag}" for k in ("current",) + self.OUTPUTS}
         self._created = False
 
     # -- table layout
@@ -416,14 +440,20 @@ class FeedWarehouse:
         per_report = clean_feed(latest_per_key(feed.select(*FEED_COLUMNS), ["report_date", "uniq_id"],
                                                copy_order()))
         self._create(per_report.limit(0))
-        sinks.replace_partitions(s, self.t["staging"], per_report, "report_date")
-        current = sinks.stage(self._with_day(current_rows(feed)))
-        sinks.replace_partitions(s, self.t["current"], current, "event_day")
+        if "staging" in self.outputs:
+            sinks.replace_partitions(s, self.t["staging"], per_report, "report_date", reads_target=False)
+        sinks.replace_partitions(s, self.t["current"], self._with_day(current_rows(feed)), "event_day",
+                                 reads_target=False)
         cur = self.current()
-        sinks.replace_partitions(s, self.t["sales_fact"], sales_fact(cur), "date_id")
-        sinks.replace_partitions(s, self.t["retention"], retention_weekly(cur), "week_start")
+        if "sales_fact" in self.outputs:
+            sinks.replace_partitions(s, self.t["sales_fact"], sales_fact(cur), "date_id", reads_target=False)
+        if "retention" in self.outputs:
+            sinks.replace_partitions(s, self.t["retention"], retention_weekly(cur), "week_start",
+                                     reads_target=False)
         for which in DIMENSIONS:
-            sinks.replace_table(s, self.t[f"{which}_dim"], latest_dimension(dimension_candidates(cur, which), which))
+            if f"{which}_dim" in self.outputs:
+                sinks.replace_table(s, self.t[f"{which}_dim"],
+                                    latest_dimension(dimension_candidates(cur, which), which))
 
     def load_report(self, feed: DataFrame, report_date: dt.date) -> None:
         """Apply the report of ``report_date`` incrementally (safe to rerun)."""
@@ -431,9 +461,12 @@ class FeedWarehouse:
         raw = feed.filter(F.col("report_date") == F.lit(report_date))
         batch = current_rows(raw)
         self._create(batch.limit(0))
-        sinks.replace_partitions(s, self.t["staging"], batch, "report_date", touched=[report_date])
-        batch = s.table(self.t["staging"]).filter(F.col("report_date") == F.lit(report_date)) \
-            .select(*FEED_COLUMNS)
+        if "staging" in self.outputs:
+            sinks.replace_partitions(s, self.t["staging"], batch, "report_date", touched=[report_date])
+            batch = s.table(self.t["staging"]).filter(F.col("report_date") == F.lit(report_date))
+        else:
+            batch = sinks.stage(batch)
+        batch = batch.select(*FEED_COLUMNS)
         ids = batch.select("uniq_id")
         old = sinks.stage(self.current().join(ids, "uniq_id", "left_semi").select(*FEED_COLUMNS))
         winners = sinks.stage(latest_per_key(old.unionByName(batch), ["uniq_id"], copy_order()))
@@ -447,17 +480,22 @@ class FeedWarehouse:
 
         dates = sinks.date_list(sinks.distinct_values(
             touched_rows.filter(F.col("event_at").isNotNull()), "event_day"))
-        cur_days = self.current().withColumn("_d", F.to_date("event_at"))
-        fact = sales_fact(cur_days.filter(sinks.partition_filter("_d", dates)).drop("_d"))
-        sinks.replace_partitions(s, self.t["sales_fact"], fact, "date_id", touched=dates)
-
-        weeks = sorted({d - dt.timedelta(days=d.weekday()) for d in dates})
-        week_days = [w + dt.timedelta(days=i) for w in weeks for i in range(7)]
-        in_weeks = s.table(self.t["current"]).filter(sinks.partition_filter("event_day", week_days)).drop("event_day")
-        sinks.replace_partitions(s, self.t["retention"], retention_weekly(in_weeks), "week_start", touched=weeks)
+        if "sales_fact" in self.outputs:
+            in_days = s.table(self.t["current"]).filter(sinks.partition_filter("event_day", dates)).drop("event_day")
+            sinks.replace_partitions(s, self.t["sales_fact"], sales_fact(in_days), "date_id", touched=dates,
+                                     reads_target=False)
+
+        if "retention" in self.outputs:
+            weeks = sorted({d - dt.timedelta(days=d.weekday()) for d in dates})
+            week_days = [w + dt.timedelta(days=i) for w in weeks for i in range(7)]
+            in_weeks = s.table(self.t["current"]).filter(sinks.partition_filter("event_day", week_days)) \
+                .drop("event_day")
+            sinks.replace_partitions(s, self.t["retention"], retention_weekly(in_weeks), "week_start",
+                                     touched=weeks, reads_target=False)
 
         for which in DIMENSIONS:
-            self._upsert_dimension(which, old, winners, ids)
+            if f"{which}_dim" in self.outputs:
+                self._upsert_dimension(which, old, winners, ids)
 
     def _upsert_dimension(self, which: str, old: DataFrame, winners: DataFrame, ids: DataFrame) -> None:
         """Insert new keys and update touched ones; keys whose latest row was replaced are recomputed."""
@@ -486,11 +524,11 @@ def _latest_report(feed: DataFrame) -> dt.date:
     return feed.agg(F.max("report_date")).first()[0]
 
 
-def _warehouse_through(spark, source_dir, report_date, job):
+def _warehouse_through(spark, source_dir, report_date, job, outputs=FeedWarehouse.OUTPUTS):
     """Warehouse with every report before ``report_date`` loaded in bulk, then that report applied."""
     feed = _feed(spark, source_dir)
     report_date = report_date or _latest_report(feed)
-    wh = FeedWarehouse(spark, new_run_dir(spark, job))
+    wh = FeedWarehouse(spark, new_run_dir(spark, job), outputs)
     wh.load_all(feed.filter(F.col("report_date") < F.lit(report_date)))
     wh.load_report(feed, report_date)
     return wh, report_date
@@ -546,7 +584,7 @@ def feed_quarantine_job(spark: SparkSession, source_dir: str, output_dir: str |
 def sales_fact_daily_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     """The daily sales fact, written partitioned by date_id and read back."""
     output = output or f"{new_run_dir(spark, 'sales_fact_daily')}/sales_fact"
-    sales_fact(current_rows(_feed(spark, source_dir))).write.mode("overwrite") \
+    sales_fact(current_rows(_feed(spark, source_dir))).hint("rebalance", "date_id").write.mode("overwrite") \
         .partitionBy("date_id").parquet(output)
     return spark.read.parquet(output).select(
         "date_id", "item_id", "customer_id", "city_id", "quantity", "payment_amount")
@@ -554,8 +592,8 @@ def sales_fact_daily_job(spark: SparkSession, source_dir: str, output: str | Non
 
 def customer_retention_weekly_job(spark: SparkSession, source_dir: str, output: str | None = None) -> DataFrame:
     output = output or f"{new_run_dir(spark, 'customer_retention_weekly')}/retention"
-    retention_weekly(current_rows(_feed(spark, source_dir))).write.mode("overwrite") \
-        .partitionBy("week_start").parquet(output)
+    retention_weekly(current_rows(_feed(spark, source_dir))).hint("rebalance", "week_start") \
+        .write.mode("overwrite").partitionBy("week_start").parquet(output)
     return spark.read.parquet(output).select(
         "week_start", "item_id", "new_customers", "returning_customers", "refunded_customers",
         "new_revenue", "returning_revenue", "refunds")
@@ -569,28 +607,28 @@ def order_feed_increment_load_job(spark: SparkSession, source_dir: str,
 
 
 def sales_daily_refresh_job(spark: SparkSession, source_dir: str, report_date: dt.date | None = None) -> DataFrame:
-    wh, _ = _warehouse_through(spark, source_dir, report_date, "sales_daily_refresh")
+    wh, _ = _warehouse_through(spark, source_dir, report_date, "sales_daily_refresh", ("sales_fact",))
     return wh.sales_fact()
 
 
 def customer_retention_refresh_job(spark: SparkSession, source_dir: str,
                                    report_date: dt.date | None = None) -> DataFrame:
-    wh, _ = _warehouse_through(spark, source_dir, report_date, "customer_retention_refresh")
+    wh, _ = _warehouse_through(spark, source_dir, report_date, "customer_retention_refresh", ("retention",))
     return wh.retention()
 
 
 def customer_dim_upsert_job(spark: SparkSession, source_dir: str, report_date: dt.date | None = None) -> DataFrame:
-    wh, _ = _warehouse_through(spark, source_dir, report_date, "customer_dim_upsert")
+    wh, _ = _warehouse_through(spark, source_dir, report_date, "customer_dim_upsert", ("customer_dim",))
     return wh.dimension("customer")
 
 
 def item_dim_upsert_job(spark: SparkSession, source_dir: str, report_date: dt.date | None = None) -> DataFrame:
-    wh, _ = _warehouse_through(spark, source_dir, report_date, "item_dim_upsert")
+    wh, _ = _warehouse_through(spark, source_dir, report_date, "item_dim_upsert", ("item_dim",))
     return wh.dimension("item")
 
 
 def city_dim_upsert_job(spark: SparkSession, source_dir: str, report_date: dt.date | None = None) -> DataFrame:
-    wh, _ = _warehouse_through(spark, source_dir, report_date, "city_dim_upsert")
+    wh, _ = _warehouse_through(spark, source_dir, report_date, "city_dim_upsert", ("city_dim",))
     return wh.dimension("city")
 
 

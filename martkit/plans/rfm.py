@@ -57,18 +57,18 @@ def closed_shop_orders(orders: DataFrame) -> DataFrame:
     return orders.filter(is_closed())
 
 
-def score(metrics: DataFrame, which: str) -> DataFrame:
+def score(metrics: DataFrame, which: str, materialize: bool = True) -> DataFrame:
     """``r_score``, ``f_score`` or ``m_score`` (1..5, 5 best) for every row of ``metrics``."""
     order = {"r": RECENCY_ORDER, "f": FREQUENCY_ORDER, "m": MONETARY_ORDER}[which]
-    return equal_count_scores(metrics, order, BUCKETS, f"{which}_score")
+    return equal_count_scores(metrics, order, BUCKETS, f"{which}_score", materialize=materialize)
 
 
 def all_scores(metrics: DataFrame) -> DataFrame:
-    """Metrics with the three scores."""
-    metrics = metrics.select("shopper_id", "recency_days", "frequency", "monetary")
-    r = score(metrics.select("shopper_id", "recency_days"), "r").select("shopper_id", "r_score")
-    f = score(metrics.select("shopper_id", "frequency"), "f").select("shopper_id", "f_score")
-    m = score(metrics.select("shopper_id", "monetary"), "m").select("shopper_id", "m_score")
+    """Metrics with the three scores (metrics are checkpointed once and shared by the three scans)."""
+    metrics = metrics.select("shopper_id", "recency_days", "frequency", "monetary").checkpoint(eager=True)
+    r = score(metrics.select("shopper_id", "recency_days"), "r", False).select("shopper_id", "r_score")
+    f = score(metrics.select("shopper_id", "frequency"), "f", False).select("shopper_id", "f_score")
+    m = score(metrics.select("shopper_id", "monetary"), "m", False).select("shopper_id", "m_score")
     return metrics.join(r, "shopper_id").join(f, "shopper_id").join(m, "shopper_id")
 
 

@@ -47,14 +47,19 @@ def _sql_literal(value, dtype: T.DataType) -> str:
 
 
 def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, partition_col: str,
-                       touched: Iterable | None = None) -> None:
+                       touched: Iterable | None = None, reads_target: bool = True) -> None:
     """Replace the partitions of ``name`` present in ``rows``; clear ``touched`` ones left empty.
 
-    ``rows`` may be computed from ``name`` itself: it is staged before publishing.
+    When ``rows`` is computed from ``name`` itself (``reads_target``) it is
+    staged first, so the table is never overwritten while it is read. The
+    rows are rebalanced by the partition column before writing: adaptive
+    execution then writes few, evenly sized files per partition and splits a
+    partition that holds far more rows than the others.
     """
     table_cols = spark.table(name).columns
-    staged = stage(rows.select(*table_cols))
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    out = rows.select(*table_cols)
+    staged = stage(out) if reads_target else out
+    staged.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(partition_col).parquet(table_location(spark, name))
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
@@ -80,7 +85,8 @@ def table_location(spark: SparkSession, name: str) -> str:
 def replace_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace all rows of the unpartitioned table ``name`` (``rows`` may read ``name``)."""
     staged = stage(rows.select(*spark.table(name).columns))
-    staged.write.insertInto(name, overwrite=True)
+    staged.write.mode("overwrite").parquet(table_location(spark, name))
+    spark.catalog.refreshTable(name)
 
 
 def distinct_values(df: DataFrame, col: str) -> list:
