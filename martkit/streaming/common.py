@@ -35,3 +35,20 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
+
+
+def start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start a query with ``partitions`` shuffle (state) partitions, leaving the session unchanged.
+
+    The query takes a copy of the session's settings when it starts, so the
+    setting is restored right after the start.
+    """
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.streaming.common import read_batches, run_available, write_batch
+from martkit.streaming.common import read_batches, run_available, start_with_partitions, write_batch
 
 ORDER_FEED_SCHEMA = T.StructType([
     T.StructField("uniq_id", T.StringType()), T.StructField("report_date", T.DateType()),
@@ -23,6 +23,10 @@ ACTIVITY_FEED_SCHEMA = T.StructType([
     T.StructField("event_at", T.TimestampNTZType()), T.StructField("action_id", T.IntegerType()),
     T.StructField("customer_id", T.LongType()), T.StructField("quantity", T.LongType()),
 ])
+# Stored per micro-batch by the hourly stream: counts per hour and action, plus one row with the
+# batch's greatest event time.
+COUNTS_SCHEMA = ("hour timestamp_ntz, action_id int, actions bigint, quantity bigint, "
+                 "max_event_at timestamp_ntz, batch_id bigint")
 DEDUP_COLUMNS = ["uniq_id", "report_date", "event_at", "customer_id", "item_id", "quantity",
                  "payment_amount", "status"]
 
@@ -33,16 +37,19 @@ def report_stream(spark: SparkSession, source: str, schema: T.StructType) -> Dat
         .option("recursiveFileLookup", "true").parquet(source)
 
 
-def dedup_events(spark: SparkSession, source: str, checkpoint: str, sink: str) -> StreamingQuery:
+def dedup_events(spark: SparkSession, source: str, checkpoint: str, sink: str,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Pass each ``uniq_id`` on once: the first report that delivers it wins.
 
     The seen ids are the query's state (kept in the state store, RocksDB in
     production), so a restart on the same checkpoint never emits an id twice.
+    ``state_partitions`` fixes the number of state partitions when the
+    checkpoint is new (size it to the id count; it cannot change later).
     """
     events = report_stream(spark, source, ORDER_FEED_SCHEMA).dropDuplicates(["uniq_id"]).select(*DEDUP_COLUMNS)
-    query = events.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    return run_available(query)
+    writer = events.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)) \
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return run_available(start_with_partitions(spark, writer, state_partitions))
 
 
 def deduplicated(spark: SparkSession, sink: str) -> DataFrame:
@@ -53,21 +60,39 @@ def deduplicated(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _hourly_batch(spark: SparkSession, sink: str, lateness_hours: int):
+    """The micro-batch function; it keeps the greatest event time seen so far between batches.
+
+    On the first batch of a run (a start or a restart) the greatest event time
+    of all earlier batches is read back from the sink, so a replayed batch
+    sees the same watermark as the first time.
+    """
+    seen = {"max": None, "loaded": False}
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stats = read_batches(spark, f"{sink}/batch_max", "max_event_at timestamp_ntz, batch_id long")
-        watermark = None
-        if stats is not None:
-            latest = stats.filter(F.col("batch_id") < batch_id).agg(F.max("max_event_at")).first()[0]
-            if latest is not None:
-                watermark = F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz") \
-                    - F.make_dt_interval(hours=F.lit(lateness_hours))
+        if not seen["loaded"]:
+            stored = read_batches(spark, f"{sink}/counts", COUNTS_SCHEMA)
+            if stored is not None:
+                seen["max"] = stored.filter(F.col("batch_id") < batch_id).agg(F.max("max_event_at")).first()[0]
+            seen["loaded"] = True
         kept = batch.filter(F.col("event_at").isNotNull())
-        if watermark is not None:
+        if seen["max"] is not None:
+            watermark = F.lit(seen["max"].isoformat(sep=" ")).cast("timestamp_ntz") \
+                - F.make_dt_interval(hours=F.lit(lateness_hours))
             kept = kept.filter(F.col("event_at") >= watermark)
         counts = kept.groupBy(F.date_trunc("hour", "event_at").alias("hour"), "action_id").agg(
-            F.count(F.lit(1)).alias("actions"), F.sum("quantity").alias("quantity"))
-        write_batch(counts, f"{sink}/counts", batch_id)
-        write_batch(batch.agg(F.max("event_at").alias("max_event_at")), f"{sink}/batch_max", batch_id)
+            F.count(F.lit(1)).alias("actions"), F.sum("quantity").alias("quantity"),
+            F.lit(None).cast("timestamp_ntz").alias("max_event_at"))
+        batch_max = batch.agg(F.lit(None).cast("timestamp_ntz").alias("hour"), F.lit(None).cast("int").alias("action_id"),
+                              F.lit(0).cast("long").alias("actions"), F.lit(None).cast("long").alias("quantity"),
+                              F.max("event_at").alias("max_event_at"))
+        out = counts.unionByName(batch_max).persist()
+        try:
+            write_batch(out, f"{sink}/counts", batch_id)
+            latest = out.agg(F.max("max_event_at")).first()[0]
+        finally:
+            out.unpersist()
+        if latest is not None and (seen["max"] is None or latest > seen["max"]):
+            seen["max"] = latest
     return apply
 
 
@@ -88,8 +113,8 @@ def hourly_actions(spark: SparkSession, source: str, checkpoint: str, sink: str,
 
 
 def hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
-    counts = read_batches(spark, f"{sink}/counts")
+    counts = read_batches(spark, f"{sink}/counts", COUNTS_SCHEMA)
     if counts is None:
         return spark.createDataFrame([], "hour timestamp_ntz, action_id int, actions bigint, quantity bigint")
-    return counts.groupBy("hour", "action_id").agg(
+    return counts.filter(F.col("hour").isNotNull()).groupBy("hour", "action_id").agg(
         F.sum("actions").cast("long").alias("actions"), F.sum("quantity").cast("long").alias("quantity"))

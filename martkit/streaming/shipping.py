@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.streaming.common import read_batches, run_available, write_batch
+from martkit.streaming.common import read_batches, run_available, start_with_partitions, write_batch
 
 STATE_CHANGE_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("shipping_id", T.LongType()),
@@ -22,7 +22,7 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def track_latest_state(spark: SparkSession, source: str, checkpoint: str, sink: str,
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Stream state changes from ``source``; the state store keeps each shipment's latest row.
 
     A row that arrives later but is older in ``state_at`` (ties by ``row_id``)
@@ -31,10 +31,10 @@ def track_latest_state(spark: SparkSession, source: str, checkpoint: str, sink:
     """
     changes = spark.readStream.schema(STATE_CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
         .option("recursiveFileLookup", "true").parquet(source)
-    query = _latest(changes).writeStream.outputMode("update") \
+    writer = _latest(changes).writeStream.outputMode("update") \
         .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    return run_available(query)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return run_available(start_with_partitions(spark, writer, state_partitions))
 
 
 def latest_states(spark: SparkSession, sink: str) -> DataFrame:
