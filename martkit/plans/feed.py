@@ -274,14 +274,26 @@ def _distinct_text(df: DataFrame, c: str) -> Column:
     return col.cast("string")
 
 
-def column_profile(df: DataFrame) -> DataFrame:
-    """Rows, NULLs, exact distinct values, minimum and maximum (as text) of every column.
+def column_profile(df: DataFrame, exact: bool = True) -> DataFrame:
+    """Rows, NULLs, distinct values, minimum and maximum (as text) of every column.
 
-    Counts, minima and maxima come from one aggregate. Distinct values are
-    counted over (column, value) pairs stacked into one narrow column, a
-    single two-phase aggregate, instead of one distinct aggregate per column.
+    Counts, minima and maxima come from one aggregate. Exact distinct values
+    are counted over (column, value) pairs stacked into one narrow column, a
+    single two-phase aggregate, instead of one distinct aggregate per column;
+    with ``exact=False`` they are HyperLogLog estimates from the same aggregate.
     """
     cols = df.columns
+    if not exact:
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for i, c in enumerate(cols):
+            aggs += [F.count(c).alias(f"_n{i}"), F.approx_count_distinct(c).alias(f"_d{i}"),
+                     F.min(c).cast("string").alias(f"_lo{i}"), F.max(c).cast("string").alias(f"_hi{i}")]
+        return df.agg(*aggs).select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
+                     (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
+                     F.col(f"_d{i}").cast("long").alias("distinct_values"),
+                     F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value"))
+            for i, c in enumerate(cols)])))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs += [F.count(c).alias(f"_n{i}"), F.min(c).cast("string").alias(f"_lo{i}"),
