@@ -58,21 +58,21 @@ def _close(a, b) -> bool:
 
 def diff_frames(spark_df, sql: str, source_dir: str, max_report: int = 5) -> list[str]:
     """Differences between the Spark result and the SQL result (empty when they match)."""
-    cols, oracle = duckdb_rows(sql, source_dir)
+    cols, expected = duckdb_rows(sql, source_dir)
     problems = []
     if list(spark_df.columns) != cols:
-        problems.append(f"columns differ: spark {spark_df.columns} oracle {cols}")
+        problems.append(f"columns differ: spark {spark_df.columns} sql {cols}")
         return problems
     ours = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=_key)
-    theirs = sorted((tuple(_norm(v) for v in r) for r in oracle), key=_key)
+    theirs = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     if len(ours) != len(theirs):
-        problems.append(f"row count differs: spark {len(ours)} oracle {len(theirs)}")
+        problems.append(f"row count differs: spark {len(ours)} sql {len(theirs)}")
     bad = 0
     for a, b in zip(ours, theirs):
         if not all(_close(x, y) for x, y in zip(a, b)):
             bad += 1
             if bad <= max_report:
-                problems.append(f"row differs:\n  spark  {a}\n  oracle {b}")
+                problems.append(f"row differs:\n  spark  {a}\n  sql    {b}")
     if bad:
         problems.append(f"{bad} rows differ")
     return problems

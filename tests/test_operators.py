@@ -1,4 +1,4 @@
-"""Operators without reference SQL, against brute-force versions on made-up rows."""
+"""Operators whose results SQL cannot state, against brute-force versions on made-up rows."""
 
 import datetime as dt
 import random
