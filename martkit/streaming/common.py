@@ -10,9 +10,11 @@ EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's rows under ``batch_id=<id>``, replacing an earlier attempt."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    """Store one micro-batch's rows in ``<path>/batch_id=<id>``, replacing an earlier attempt.
+
+    Reading ``path`` gives every stored batch with its ``batch_id`` column.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
