@@ -85,7 +85,7 @@ def _range_expr(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
 
 def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort], *,
                  sum_cols: Sequence[str] = (), lag_cols: Sequence[str] = (),
-                 lead_cols: Sequence[str] = (), split_points: int = 128,
+                 lead_cols: Sequence[str] = (), first_cols: Sequence[str] = (), split_points: int = 128,
                  rows_per_range: int = 2000, total_rows: int | None = None,
                  seed: int = 17, materialize: bool = True) -> DataFrame:
     """Add positions and running values within ``group_cols`` under ``order``.
@@ -97,7 +97,8 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
     * ``running_<c>`` / ``total_<c>`` -- running and whole-group sums of each
       ``sum_cols`` column (NULLs count as 0);
     * ``prev_<c>`` and ``prev2_<c>`` -- the previous two values of each
-      ``lag_cols`` column; ``next_<c>`` -- the next value of each ``lead_cols``.
+      ``lag_cols`` column; ``next_<c>`` -- the next value of each ``lead_cols``;
+      ``first_<c>`` -- the group's first value of each ``first_cols`` column.
 
     The input is read by four passes (count, sample, segment edges, result);
     with ``materialize`` it is checkpointed once so costly inputs are not
@@ -145,6 +146,9 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
             .withColumn(f"_lag2_{c}", F.lag(c, 2).over(w))
     for c in lead_cols:
         local = local.withColumn(f"_lead1_{c}", F.lead(c, 1).over(w))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for c in first_cols:
+        local = local.withColumn(f"_first_{c}", F.first(c).over(whole))
 
     # Segments of groups that may straddle a split point: the groups of the split
     # points themselves (or the single table-wide group).
@@ -158,10 +162,10 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
     elif group_cols:
         edge = edge.limit(0)
     edge_cols = group_cols + ["_range", "_lpos", "_seg_rows"] + \
-        [f"_segsum_{c}" for c in sum_cols] + list(dict.fromkeys(list(lag_cols) + list(lead_cols)))
+        [f"_segsum_{c}" for c in sum_cols] + list(dict.fromkeys(list(lag_cols) + list(lead_cols) + list(first_cols)))
     edge_rows = edge.select(*edge_cols).collect()
 
-    fix_rows = _segment_fixups(edge_rows, group_cols, sum_cols, lag_cols, lead_cols)
+    fix_rows = _segment_fixups(edge_rows, group_cols, sum_cols, lag_cols, lead_cols, first_cols)
     fix_schema = T.StructType(
         [T.StructField(g, df.schema[g].dataType) for g in group_cols]
         + [T.StructField("_range", T.IntegerType()), T.StructField("_off_rows", T.LongType()),
@@ -170,7 +174,8 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
         + [T.StructField(f"_grp_{c}", local.schema[f"_run_{c}"].dataType) for c in sum_cols]
         + [T.StructField(f"_fprev1_{c}", df.schema[c].dataType) for c in lag_cols]
         + [T.StructField(f"_fprev2_{c}", df.schema[c].dataType) for c in lag_cols]
-        + [T.StructField(f"_fnext1_{c}", df.schema[c].dataType) for c in lead_cols])
+        + [T.StructField(f"_fnext1_{c}", df.schema[c].dataType) for c in lead_cols]
+        + [T.StructField(f"_ffirst_{c}", df.schema[c].dataType) for c in first_cols])
     fix = spark.createDataFrame(fix_rows, fix_schema)
 
     cond = [local[g].eqNullSafe(fix[g]) for g in group_cols] + [local["_range"] == fix["_range"]]
@@ -190,13 +195,16 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
     for c in lead_cols:
         out = out.withColumn(f"next_{c}", F.when(F.col("_lpos") < F.col("_seg_rows") - 1,
                                                  F.col(f"_lead1_{c}")).otherwise(F.col(f"_fnext1_{c}")))
-    keep = df.columns + ["_pos", "_group_rows"] \
+    for c in first_cols:
+        out = out.withColumn(f"first_{c}", F.when(F.col("_grp_rows").isNotNull(), F.col(f"_ffirst_{c}"))
+                             .otherwise(F.col(f"_first_{c}")))
+    keep = df.columns + ["_pos", "_group_rows"] + [f"first_{c}" for c in first_cols] \
         + [x for c in sum_cols for x in (f"running_{c}", f"total_{c}")] \
         + [x for c in lag_cols for x in (f"prev_{c}", f"prev2_{c}")] + [f"next_{c}" for c in lead_cols]
     return out.select(*keep)
 
 
-def _segment_fixups(edge_rows, group_cols, sum_cols, lag_cols, lead_cols) -> list[tuple]:
+def _segment_fixups(edge_rows, group_cols, sum_cols, lag_cols, lead_cols, first_cols=()) -> list[tuple]:
     """Offsets and neighbours that each straddling segment inherits from the others."""
     segments: dict[tuple, dict[int, dict]] = {}
     for r in edge_rows:
@@ -219,7 +227,8 @@ def _segment_fixups(edge_rows, group_cols, sum_cols, lag_cols, lead_cols) -> lis
                 + [grp_sums[c] for c in sum_cols] \
                 + [(tail[c][-1] if tail[c] else None) for c in lag_cols] \
                 + [(tail[c][-2] if len(tail[c]) > 1 else None) for c in lag_cols] \
-                + [(nxt[c] if nxt is not None else None) for c in lead_cols]
+                + [(nxt[c] if nxt is not None else None) for c in lead_cols] \
+                + [by_range[ranges[0]]["by_pos"][0][c] for c in first_cols]
             out.append(tuple(row))
             for c in lag_cols:
                 last = [seg["by_pos"][p][c] for p in sorted(seg["by_pos"]) if p >= seg["rows"] - 2]

@@ -171,12 +171,11 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
     """Each order's previous and next order of the same shopper and days since the previous."""
     own = orders.filter(F.col("shopper_id").isNotNull()).select("order_id", "shopper_id", "order_ts")
     scanned = ordered_scan(own, ["shopper_id"], [Sort("order_ts"), Sort("order_id")],
-                           lag_cols=["order_id", "order_ts"], lead_cols=["order_id"])
-    first = own.groupBy("shopper_id").agg(F.min("order_ts").alias("first_order_ts"))
-    return scanned.join(first, "shopper_id").select(
+                           lag_cols=["order_id", "order_ts"], lead_cols=["order_id"], first_cols=["order_ts"])
+    return scanned.select(
         "order_id", "shopper_id", F.col("prev_order_id"), F.col("next_order_id"),
         F.datediff(F.to_date("order_ts"), F.to_date("prev_order_ts")).cast("long").alias("days_since_prev"),
-        "first_order_ts")
+        F.col("first_order_ts"))
 
 
 def shopper_running_spend(orders: DataFrame) -> DataFrame:

@@ -19,20 +19,22 @@ def test_scan_matches_window(spark, rows, descending, split_points):
     data = [(i, g, t, v) for i, (g, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "id long, g long, t int, v double")
     order = [Sort("t", descending=descending), Sort("id")]
-    out = ordered_scan(df, ["g"], order, sum_cols=["v"], lag_cols=["id"], lead_cols=["id"],
+    out = ordered_scan(df, ["g"], order, sum_cols=["v"], lag_cols=["id"], lead_cols=["id"], first_cols=["id"],
                        split_points=split_points, rows_per_range=3)
     w = Window.partitionBy("g").orderBy(*[s.column() for s in order])
     ref = df.select("id", (F.row_number().over(w) - 1).alias("pos"),
                     F.count("*").over(Window.partitionBy("g")).alias("n"),
                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
                     F.lag("id").over(w).alias("p1"), F.lag("id", 2).over(w).alias("p2"),
-                    F.lead("id").over(w).alias("n1"))
+                    F.lead("id").over(w).alias("n1"),
+                    F.first("id").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("f"))
     got = {r["id"]: r for r in out.collect()}
     for r in ref.collect():
         o = got[r["id"]]
         assert o["_pos"] == r["pos"] and o["_group_rows"] == r["n"]
         assert abs(o["running_v"] - r["run"]) < 1e-6
         assert (o["prev_id"], o["prev2_id"], o["next_id"]) == (r["p1"], r["p2"], r["n1"])
+        assert o["first_id"] == r["f"]
 
 
 @settings(max_examples=10, deadline=None)
