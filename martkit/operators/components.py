@@ -1,10 +1,10 @@
-"""Connected components of a node-to-key relation, by iterated minimum labels.
+"""Connected components by alternating stars.
 
-Nodes are linked when they share a key (an e-mail, a phone, ...). Each
-iteration moves the smallest label one hop (node -> key -> node) with two
-aggregates and two joins; the labels are checkpointed every iteration so the
-plan and lineage stay short. Work per iteration grows with the edge count,
-and the number of iterations with the longest chain of linked nodes.
+Each pass rewires every node to the smallest node among its neighbours: first the larger
+neighbours (large star), then the smaller ones (small star). A chain of linked nodes halves with
+every pass instead of shrinking by one hop, so long chains need few passes and no limit is set on
+them. Neighbour minima are aggregates and the rewiring is a join against one row per node, so a node
+with very many neighbours is combined before the shuffle and split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -15,27 +15,47 @@ from pyspark.sql import functions as F
 from martkit.session import cut_lineage
 
 
-def connected_components(nodes: DataFrame, node_col: str, edges: DataFrame, key_col: str,
-                         max_iterations: int = 100) -> DataFrame:
+def _rewire(links: DataFrame) -> DataFrame:
+    """Connect every ``b`` and its ``a`` to the smallest of ``a`` and its neighbours ``b``."""
+    nearest = links.groupBy("a").agg(F.min("b").alias("_low")) \
+        .select("a", F.least("a", "_low").alias("_low"))
+    return links.join(nearest, "a")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node of the links ``a, b``: label is the smallest node it can reach.
+
+    NULL ends and self links are ignored; nodes without links are not returned.
+    """
+    pair = edges.filter("a is not null and b is not null and a != b") \
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = cut_lineage(pair.distinct())
+    before = None
+    while True:
+        mark = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if mark == before or not mark[0]:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("label")) \
+                .union(links.select("b", "b")).distinct()
+        before = mark
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = _rewire(both).filter("b > a").select(F.col("b").alias("a"), F.col("_low").alias("b")).distinct()
+        small = _rewire(large)
+        links = cut_lineage(small.select("a", F.col("_low").alias("b"))
+                            .union(small.select("b", "_low").filter("b != _low")).distinct())
+
+
+def connected_components(nodes: DataFrame, node_col: str, edges: DataFrame, key_col: str) -> DataFrame:
     """``node_col, component_id, component_size``: component id is the smallest node id.
 
-    ``edges`` holds (node, key) pairs; NULL keys link nothing. A node without
-    edges is its own component.
+    Nodes are linked when they share a key (an e-mail, a phone, ...): ``edges`` holds (node, key)
+    pairs. NULL keys link nothing. A node without edges is its own component.
     """
-    links = edges.select(node_col, key_col).filter(F.col(key_col).isNotNull()).distinct()
-    links = cut_lineage(links)
-    labels = cut_lineage(nodes.select(node_col).distinct().withColumn("label", F.col(node_col)))
-    for _ in range(max_iterations):
-        key_label = links.join(labels, node_col).groupBy(key_col).agg(F.min("label").alias("key_label"))
-        reached = links.join(key_label, key_col).groupBy(node_col).agg(F.min("key_label").alias("reached"))
-        updated = labels.join(reached, node_col, "left").select(
-            node_col, F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"))
-        updated = cut_lineage(updated)
-        changed = updated.alias("u").join(labels.alias("l"), node_col) \
-            .filter(F.col("u.label") != F.col("l.label")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-            return labels.join(sizes, "label").select(
-                node_col, F.col("label").alias("component_id"), "component_size")
-    raise RuntimeError(f"components did not converge in {max_iterations} iterations")
+    held = cut_lineage(edges.select(F.col(node_col).alias("a"), F.col(key_col).alias("_key"))
+                       .filter("_key is not null").distinct())
+    firsts = held.groupBy("_key").agg(F.min("a").alias("b"))
+    labels = component_labels(held.join(firsts, "_key").select("a", "b"))
+    labelled = cut_lineage(
+        nodes.select(node_col).distinct().join(labels.withColumnRenamed("node", node_col), node_col, "left")
+        .select(node_col, F.coalesce("label", node_col).alias("component_id")))
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component_id").select(node_col, "component_id", "component_size")
