@@ -21,7 +21,7 @@ from martkit.llm.words import WordList, chunks, word_hashes
 from martkit.session import cut_lineage
 
 PASSAGE, STRIDE = 64, 32
-RARE_WORDS, SHARED_WORDS, ANSWER_WORDS = 12, 3, 5
+RARE_WORDS, SHARED_WORDS, ANSWER_WORDS = 8, 3, 5
 
 
 def _document_counts(lookup: WordList):
@@ -135,15 +135,22 @@ def _search(texts: DataFrame, items: pa.RecordBatch, rank: int, near: float, cov
                 x = _vectors(batch.column(0).slice(a, 1000).to_pylist(), weight)
                 total += x.T @ (x @ probe)
         used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T)],
-                                         ["word", *(f"y{i}" for i in range(width))])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(total[used]), pa.list_(pa.float64()))], ["word", "y"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for word, y in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[word] = sums.get(word, 0) + y.values.to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()),
+                                          pa.array(list(sums.values()), pa.list_(pa.float64()))], ["word", "y"])
 
     asked_vectors = _vectors([np.searchsorted(vocabulary, r) for r in rarest], weight)
     sketch = asked_vectors.T @ (asked_vectors @ probe)
-    sums = passages.select("words").mapInArrow(spread, "word long" + "".join(f", y{i} double" for i in range(width))) \
-        .groupBy("word").agg(*(F.sum(f"y{i}") for i in range(width))).toArrow()
+    kinds = "word long, y array<double>"
+    sums = passages.select("words").mapInArrow(spread, kinds).repartition("word").mapInArrow(add_up, kinds).toArrow()
     if len(sums):
-        sketch[sums.column(0).to_numpy()] += np.stack([c.to_numpy() for c in sums.columns[1:]], axis=1)
+        sketch[sums.column(0).to_numpy()] += np.array(sums.column(1).to_pylist())
     space = np.linalg.qr(sketch)[0] if sketch.size else sketch
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     targets = unit(asked_vectors @ space)

@@ -2,7 +2,7 @@
 
 A plain banding scheme needs its own minhashes for every table. Here each document gets two small
 collections of keys, ``left`` and ``right``, and every pair (left key, right key) names a table's
-bucket: 10 + 10 keys of 4 minhashes give 100 tables of 8 minhashes for the price of 80. Two sets of
+bucket: 8 + 8 keys of 3 minhashes give 64 tables of 6 minhashes for the price of 48. Two sets of
 similarity 0.85 share a bucket with probability 0.999, more similar ones practically always.
 
 Buckets only propose. Documents that buckets connect form a family; a family's full shingle sets are
@@ -24,7 +24,7 @@ from martkit.llm.words import chunks, mixed, shingle_sets
 from martkit.operators.components import component_labels
 from martkit.session import cut_lineage, new_run_dir
 
-SIDE_KEYS, KEY_HASHES = 10, 4
+SIDE_KEYS, KEY_HASHES = 8, 3
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 1 << 19
 _SEEDS = mixed(np.arange(1, 2 * SIDE_KEYS * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
             f"transform(slice(keys, {SIDE_KEYS + 1}, {SIDE_KEYS}), r -> l ^ r)))"
     buckets = sets.select("set_id", F.explode(F.expr(table)).alias("bucket"))
     firsts = buckets.groupBy("bucket").agg(F.min("set_id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    proposed = buckets.join(firsts, "bucket").select(F.col("set_id").alias("a"), "b").filter("a != b").distinct()
+    proposed = buckets.join(firsts, "bucket").select(F.col("set_id").alias("a"), "b").filter("a != b")
     families = component_labels(proposed).select(F.col("node").alias("set_id"), F.col("label").alias("family"))
 
     placed = sets.join(families, "set_id")
@@ -178,11 +178,12 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
 
     leading = members.filter("block = 0").withColumn("own_block", F.col("block")) \
         .withColumn("probe_block", F.lit(0).cast("long"))
-    links = cut_lineage(_compare(members, leading, words, percent))
+    labels = component_labels(_compare(members, leading, words, percent))
     wide = members.filter("blocks > 1")
     if wide.limit(1).count():
-        links = links.union(_compare(wide, _outsiders(wide, links), words, percent))
-    labels = component_labels(links).select(F.col("node").alias("set_id"), "label")
+        more = _compare(wide, _outsiders(wide, labels), words, percent)
+        labels = component_labels(labels.toDF("a", "b").union(more))
+    labels = labels.withColumnRenamed("node", "set_id")
 
     named = sets.select("set_id", "low_id").join(labels, "set_id")
     lowest = named.groupBy("label").agg(F.min("low_id").alias("linked_id"))
@@ -195,10 +196,9 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _outsiders(members: DataFrame, links: DataFrame) -> DataFrame:
+def _outsiders(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Members outside their family's largest group so far, numbered in probe blocks."""
-    labels = component_labels(links).select(F.col("node").alias("set_id"), "label")
-    grouped = members.select("family", "set_id").join(labels, "set_id", "left") \
+    grouped = members.select("family", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("label", F.coalesce("label", "set_id"))
     sizes = grouped.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("family").agg(F.max(F.struct("n", "label")).alias("most"))

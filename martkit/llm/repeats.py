@@ -78,8 +78,8 @@ def has_earlier(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.
     return out
 
 
-_SENT = "bucket int, settled boolean, hashes binary, groups binary, texts binary, starts binary, ends binary, owners binary"
-_FOUND = "doc_id long, text_key long, contested boolean, spans binary"
+_SENT = "bucket int, settled boolean, hashes binary, groups binary, texts binary, starts binary, more binary, owners binary"
+_FOUND = "part long, texts binary, contested binary, starts binary, ends binary"
 _NO_ID = np.iinfo(np.int64).min
 
 
@@ -90,12 +90,15 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields])
 
 
-def _send(buckets: int, part: pa.RecordBatch, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-          hashes: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
-    """Deal records to buckets by group; what repeats an earlier record of this part is settled already."""
+def _send(buckets: int, part: pa.RecordBatch, texts: np.ndarray, starts: np.ndarray, hashes: np.ndarray,
+          groups: np.ndarray | None = None, more: np.ndarray | None = None) -> pa.RecordBatch:
+    """Deal records to buckets by group (or hash); what repeats an earlier record of this part is settled already.
+
+    ``more`` is how many strings follow the first of a run.
+    """
     owners = np.stack([part.column(0).fill_null(_NO_ID).to_numpy(), part.column(1).to_numpy()])
     again = has_earlier(hashes, owners[0][texts], starts)
-    to = np.where(again, buckets, (groups >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+    to = np.where(again, buckets, ((hashes if groups is None else groups) >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(to, kind="stable")
     cuts = np.searchsorted(to[order], np.arange(buckets + 2))
     rows = []
@@ -103,8 +106,9 @@ def _send(buckets: int, part: pa.RecordBatch, texts: np.ndarray, starts: np.ndar
         at = order[cuts[b]:cuts[b + 1]]
         settled = b == buckets
         rows.append((int(owners[1, 0] % buckets if settled else b), settled, b"" if settled else hashes[at].tobytes(),
-                     b"" if settled else groups[at].astype(np.uint32).tobytes(),
-                     *(x[at].astype(np.int32).tobytes() for x in (texts, starts, ends)), owners.tobytes()))
+                     b"" if settled or groups is None else groups[at].astype(np.uint32).tobytes(),
+                     texts[at].astype(np.int32).tobytes(), starts[at].astype(np.int32).tobytes(),
+                     b"" if more is None else more[at].astype(np.uint16).tobytes(), owners.tobytes()))
     return _batch(rows, _SENT)
 
 
@@ -113,46 +117,60 @@ def _resolve(contest: bool):
 
     def run(key: tuple, held: pa.Table) -> pa.Table:
         held = held.sort_by("settled")
-        settled = np.array(held.column("settled").to_pylist())
         read = lambda name, kind: [np.frombuffer(x, kind) for x in held.column(name).to_pylist()]
         hashes, groups = np.concatenate(read("hashes", np.uint64)), np.concatenate(read("groups", np.uint32))
-        starts, ends, owners = read("starts", np.int32), read("ends", np.int32), read("owners", np.int64)
+        starts, owners = np.concatenate(read("starts", np.int32)), read("owners", np.int64)
+        more = np.concatenate(read("more", np.uint16))
+        ends = starts + more if len(more) else starts
         first = np.cumsum([0, *(len(x) // 2 for x in owners)])
         text = np.concatenate([x + n for x, n in zip(read("texts", np.int32), first)])
         ids, keys = (np.concatenate([x.reshape(2, -1)[k] for x in owners]) for k in (0, 1))
-        starts, ends = np.concatenate(starts), np.concatenate(ends)
         repeated = np.append(has_earlier(hashes, ids[text[:len(hashes)]], starts[:len(hashes)]),
                              np.ones(len(text) - len(hashes), bool))
-        kinds = [(False, np.flatnonzero(repeated))]
+        contested = np.zeros(len(text), bool)
         if contest and len(hashes):
             at = np.flatnonzero(~repeated[:len(hashes)])
             at = at[np.argsort(groups[at], kind="stable")]
-            head = np.flatnonzero(np.append(True, groups[at][1:] != groups[at][:-1]))
-            differ = np.minimum.reduceat(hashes[at], head) != np.maximum.reduceat(hashes[at], head)
-            kinds.append((True, at[np.repeat(differ, np.diff(np.append(head, len(at))))]))
+            head = np.flatnonzero(np.append(True, groups[at][1:] != groups[at][:-1]))[:len(at)]
+            if len(at):
+                differ = np.minimum.reduceat(hashes[at], head) != np.maximum.reduceat(hashes[at], head)
+                contested[at[np.repeat(differ, np.diff(np.append(head, len(at))))]] = True
+        cuts = np.cumsum([0, *(len(x) // 4 for x in held.column("texts").to_pylist())])
         rows = []
-        for contested, at in kinds:
-            at = at[np.argsort(text[at], kind="stable")]
-            spans = np.stack([starts[at], ends[at]], axis=1)
-            for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(text[at])) + 1) if len(at) else []:
-                t = text[at[part[0]]]
-                rows.append((None if ids[t] == _NO_ID else int(ids[t]), int(keys[t]), contested, spans[part].tobytes()))
+        for owner, a, b in zip(owners, cuts[:-1], cuts[1:]):
+            at = a + np.flatnonzero(repeated[a:b] | contested[a:b])
+            part = mixed(owner.view(np.uint64) + np.arange(len(owner), dtype=np.uint64)).sum(dtype=np.uint64)
+            rows.append((int(part.view(np.int64)), keys[text[at]].tobytes(), contested[at].tobytes(), starts[at].tobytes(),
+                         ends[at].astype(np.int32).tobytes()))
         return pa.Table.from_batches([_batch(rows, _FOUND)])
     return run
 
 
+def _by_text(key: tuple, held: pa.Table) -> pa.Table:
+    """What all buckets found about one part's texts: a row for each text."""
+    text, contested, starts, ends = (np.concatenate([np.frombuffer(x, kind) for x in held.column(name).to_pylist()])
+                                     for name, kind in (("texts", np.int64), ("contested", bool), ("starts", np.int32),
+                                                        ("ends", np.int32)))
+    order = np.argsort(text, kind="stable")
+    spans = np.stack([starts, ends], axis=1)[order]
+    text, contested = text[order], contested[order]
+    head = np.flatnonzero(np.append(True, text[1:] != text[:-1]))[:len(text)]
+    rows = [(int(text[a]), spans[a:b][~contested[a:b]].tobytes(), spans[a:b][contested[a:b]].tobytes())
+            for a, b in zip(head, np.append(head[1:], len(text)))]
+    return pa.Table.from_batches([_batch(rows, "at long, repeated binary, contested binary")])
+
+
 def _send_runs(buckets: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, bounds in chunks(batch):
                 text, first, last, anchor, around = _runs(data, bounds, length)
-                yield _send(buckets, part, text, first - bounds[text], last - bounds[text], around, anchor)
+                yield _send(buckets, part, text, first - bounds[text], around, anchor, last - first)
     return run
 
 
-def _spans(found: list, contested: bool) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int32), *(
-        np.frombuffer(f["spans"], np.int32) for f in found or [] if f["contested"] == contested)]).reshape(-1, 2).astype(np.int64)
+def _spans(packed: bytes | None) -> np.ndarray:
+    return np.frombuffer(packed or b"", np.int32).reshape(-1, 2).astype(np.int64)
 
 
 def _send_strings(buckets: int, length: int):
@@ -161,15 +179,14 @@ def _send_strings(buckets: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, bounds in chunks(batch):
-                runs = [_spans(f, True) for f in part.column(3).to_pylist()]
+                runs = [_spans(x) for x in part.column(3).to_pylist()]
                 text = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
                 first, last = np.concatenate(runs).T
                 many = last - first + 1
                 text = np.repeat(text, many)
                 start = np.repeat(first, many) + np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)
                 at = start + bounds[text]
-                hashes = _Hashes(data).of(at, at + length)
-                yield _send(buckets, part, text, start, start, hashes, hashes)
+                yield _send(buckets, part, text, start, _Hashes(data).of(at, at + length))
     return run
 
 
@@ -182,14 +199,14 @@ def _cut(length: int):
                 rows = []
                 for i, (runs, strings) in enumerate(zip(part.column(3).to_pylist(), part.column(4).to_pylist())):
                     text = data[bounds[i]:bounds[i + 1]]
-                    spans = np.concatenate([_spans(runs, False), _spans(strings, False)])
+                    spans = np.concatenate([_spans(runs), _spans(strings)])
                     depth = np.zeros(len(text) + 1, np.int64)
                     np.add.at(depth, spans[:, 0], 1)
                     np.add.at(depth, spans[:, 1] + length, -1)
                     gone = np.cumsum(depth)[:-1] > 0
                     begins = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
-                    rows.append((part.column(0)[i].as_py(), part.column(1)[i].as_py(), int(gone.sum()), begins, text[~gone].tobytes()))
-                yield _batch(rows, "doc_id long, text_key long, n_removed long, n_spans long, kept binary")
+                    rows.append((part.column(1)[i].as_py(), int(gone.sum()), begins, text[~gone].tobytes()))
+                yield _batch(rows, "at long, n_removed long, n_spans long, kept binary")
     return run
 
 
@@ -197,47 +214,42 @@ def shortened_texts(docs: DataFrame, *, length: int = 100) -> DataFrame:
     """The texts that lose bytes when every ``length``-byte string that started earlier is removed.
 
     Earlier is a smaller ``doc_id``, or a smaller place in the same document; texts are judged as they came
-    in. Returns ``doc_id, text_key, n_removed, n_spans, kept`` for each text of ``docs`` (``doc_id``,
-    ``text``) that repeats anything or may do so, once for equal rows: ``kept`` holds the remaining UTF-8
-    bytes, which can begin or end inside a character, ``n_spans`` counts the removed stretches and
-    ``text_key`` is the text's xxhash64. NULL and shorter texts stay as they are. A NULL id comes before
-    all others; rows with one id are one document, so equal rows don't remove each other. Further columns
-    are ignored.
+    in. Returns ``at, n_removed, n_spans, kept`` for each row of ``docs`` (``doc_id``, ``text``) that repeats
+    anything or may do so: ``at`` is xxhash64 of its id and text, ``kept`` holds the remaining UTF-8 bytes,
+    which can begin or end inside a character, and ``n_spans`` counts the removed stretches. NULL and
+    shorter texts stay as they are. A NULL id comes before all others; rows with one id are one document, so
+    equal rows don't remove each other. Further columns are ignored.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "repeats")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("at"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = -(-size // BUCKET_BYTES) or 1
 
     def found(sent: DataFrame, contest: bool) -> DataFrame:
-        return sent.groupBy("bucket").applyInArrow(_resolve(contest), _FOUND) \
-            .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")) \
-            .agg(F.collect_list(F.struct("contested", "spans")).alias("found"))
-
-    def beside(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
-        return texts.join(found, texts["doc_id"].eqNullSafe(found["_id"]) & (texts["text_key"] == found["_key"]), how) \
-            .drop("_id", "_key")
+        return sent.groupBy("bucket").applyInArrow(_resolve(contest), _FOUND).groupBy("part") \
+            .applyInArrow(_by_text, "at long, repeated binary, contested binary") \
+            .groupBy("at").agg(F.first("repeated").alias("repeated"), F.first("contested").alias("contested"))
 
-    runs = found(texts.mapInArrow(_send_runs(buckets, length), _SENT), True)
-    beside(texts, runs, "inner").dropDuplicates(["doc_id", "text_key"]).write.parquet(f"{folder}/marked")
-    marked = spark.read.parquet(f"{folder}/marked")
-    contested = marked.filter(F.exists("found", lambda f: f["contested"]))
-    strings = found(contested.mapInArrow(_send_strings(buckets, length), _SENT), False).withColumnRenamed("found", "strings")
-    return beside(marked, strings, "left").mapInArrow(
-        _cut(length), "doc_id long, text_key long, n_removed long, n_spans long, kept binary")
+    stored = f"{new_run_dir(spark, 'repeats')}/runs"
+    found(texts.mapInArrow(_send_runs(buckets, length), _SENT), True).write.parquet(stored)
+    # Texts are shuffled once: both uses of this join share its exchange, and the second join keeps its partitioning.
+    marked = texts.join(spark.read.parquet(stored), "at")
+    contested = marked.filter("octet_length(contested) > 0").select("doc_id", "at", "text", "contested")
+    strings = found(contested.mapInArrow(_send_strings(buckets, length), _SENT), False)
+    return marked.join(strings.select("at", F.col("repeated").alias("strings")), "at", "left") \
+        .select("doc_id", "at", "text", "repeated", "strings") \
+        .mapInArrow(_cut(length), "at long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_bytes_job(spark: SparkSession, source: str) -> DataFrame:
     """How much of every document repeats earlier passages of 100 bytes, and a digest of what remains."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
     text = F.coalesce("text", F.lit(""))
-    whole = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.octet_length(text).cast("long").alias("n_bytes"),
+    whole = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("at"), F.octet_length(text).cast("long").alias("n_bytes"),
                         F.sha2(text.cast("binary"), 256).alias("whole_sha256"))
-    short = shortened_texts(docs).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "n_removed",
-                                         "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    return whole.join(short, whole["doc_id"].eqNullSafe(short["_id"]) & (whole["text_key"] == short["_key"]), "left") \
-        .select("doc_id", "n_bytes", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")),
-                F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))
+    short = shortened_texts(docs).select("at", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")).distinct()
+    return whole.join(short, "at", "left").select(
+        "doc_id", "n_bytes", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"))

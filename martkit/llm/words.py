@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _SLOT_BITS = 20
 _STEP = np.uint64(0x5851F42D4C957F2D)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
