@@ -44,50 +44,10 @@ class Sort:
         return c.asc_nulls_first() if self.nulls_go_first else c.asc_nulls_last()
 
 
-def _ascending_value(df: DataFrame, s: Sort) -> Column:
-    """A value whose ascending order equals the requested order of ``s`` among non-NULLs."""
-    c = F.col(s.name)
-    if not s.descending:
-        return c
-    dtype = df.schema[s.name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast(dtype), c)
-    if isinstance(dtype, T.DateType):
-        return -F.datediff(c, F.lit("1970-01-01").cast("date"))
-    if isinstance(dtype, T.NumericType):
-        return -c
-    raise TypeError(f"descending order on {dtype.simpleString()} is not supported")
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(value, (dt.datetime, dt.date)):
-        return F.lit(value.isoformat(sep=" ") if isinstance(value, dt.datetime)
-                     else value.isoformat()).cast(dtype)
-    if isinstance(value, decimal.Decimal):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _py_key(row) -> tuple:
-    return tuple((0,) if v is None else (1, v) for v in row)
-
-
-def _range_expr(key: Column, splits: list[Column], lo: int, hi: int) -> Column:
-    """Index in [lo, hi] of the range holding ``key`` (binary search over split literals)."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key >= splits[mid - 1], _range_expr(key, splits, mid, hi)) \
-        .otherwise(_range_expr(key, splits, lo, mid - 1))
-
-
 def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort], *,
                  sum_cols: Sequence[str] = (), lag_cols: Sequence[str] = (),
-                 lead_cols: Sequence[str] = (), first_cols: Sequence[str] = (), split_points: int = 128,
-                 rows_per_range: int = 2000, total_rows: int | None = None,
-                 seed: int = 17, materialize: bool = True) -> DataFrame:
+                 lead_cols: Sequence[str] = (), first_cols: Sequence[str] = (), ranges: int | None = None,
+                 total_rows: int | None = None, materialize: bool = True) -> DataFrame:
     """Add positions and running values within ``group_cols`` under ``order``.
 
     ``order`` must be a total order within a group (end it with a unique
@@ -100,67 +60,47 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
       ``lag_cols`` column; ``next_<c>`` -- the next value of each ``lead_cols``;
       ``first_<c>`` -- the group's first value of each ``first_cols`` column.
 
-    The input is read by four passes (count, sample, segment edges, result);
-    with ``materialize`` it is checkpointed once so costly inputs are not
-    recomputed by each pass.
+    The rows are dealt into ``ranges`` of the order; by default their number
+    and their size both grow with the square root of the table. With
+    ``materialize`` the input is checkpointed first, so costly inputs are not
+    computed again for the count and for sampling the range bounds.
     """
     spark = df.sparkSession
     group_cols, order = list(group_cols), list(order)
     if materialize:
         df = df.checkpoint(eager=True)
     n = df.count() if total_rows is None else total_rows
-    k = max(0, min(split_points, n // max(1, rows_per_range)))
-
-    key_fields = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)]
-    for j, s in enumerate(order):
-        flag = F.col(s.name).isNotNull() if s.nulls_go_first else F.col(s.name).isNull()
-        key_fields += [flag.alias(f"_f{j}"), _ascending_value(df, s).alias(f"_v{j}")]
-    key = F.struct(*key_fields)
-
-    splits: list[tuple] = []
-    if k > 0:
-        fraction = min(1.0, 30.0 * k / max(1, n))
-        sample = [tuple(r[0]) for r in df.select(key.alias("k")).sample(False, fraction, seed).collect()]
-        sample.sort(key=_py_key)
-        for i in range(1, k + 1):
-            candidate = sample[min(len(sample) - 1, i * len(sample) // (k + 1))] if sample else None
-            if candidate is not None and (not splits or _py_key(candidate) > _py_key(splits[-1])):
-                splits.append(candidate)
-
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    split_lits = [F.struct(*[_literal(v, f.dataType).alias(f.name)
-                             for v, f in zip(sp, key_type.fields)]) for sp in splits]
-    range_id = _range_expr(key, split_lits, 0, len(split_lits)) if split_lits else F.lit(0)
-    ranged = df.withColumn("_range", range_id.cast("int"))
-
-    seg = Window.partitionBy(*group_cols, "_range")
-    w = seg.orderBy(*[s.column() for s in order])
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_lpos", (F.row_number().over(w) - 1).cast("long")) \
-        .withColumn("_seg_rows", F.count(F.lit(1)).over(seg))
-    for c in sum_cols:
-        local = local.withColumn(f"_run_{c}", F.coalesce(F.sum(c).over(running), F.lit(0))) \
-            .withColumn(f"_segsum_{c}", F.coalesce(F.sum(c).over(seg), F.lit(0)))
-    for c in lag_cols:
-        local = local.withColumn(f"_lag1_{c}", F.lag(c, 1).over(w)) \
-            .withColumn(f"_lag2_{c}", F.lag(c, 2).over(w))
-    for c in lead_cols:
-        local = local.withColumn(f"_lead1_{c}", F.lead(c, 1).over(w))
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    for c in first_cols:
-        local = local.withColumn(f"_first_{c}", F.first(c).over(whole))
-
-    # Segments of groups that may straddle a split point: the groups of the split
-    # points themselves (or the single table-wide group).
-    edge = local.filter((F.col("_lpos") == 0) | (F.col("_lpos") >= F.col("_seg_rows") - 2))
-    if group_cols and splits:
-        groups = spark.createDataFrame(
-            sorted({sp[:len(group_cols)] for sp in splits}, key=_py_key),
-            T.StructType([T.StructField(g, df.schema[g].dataType) for g in group_cols]))
-        cond = [edge[g].eqNullSafe(groups[g]) for g in group_cols]
-        edge = edge.join(F.broadcast(groups), cond, "left_semi")
-    elif group_cols:
-        edge = edge.limit(0)
+    ranges = ranges or max(1, round((n / 50) ** 0.5))
+    by = [F.col(g).asc_nulls_first() for g in group_cols] + [s.column() for s in order]
+    ranged = df.repartitionByRange(ranges, *by).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        seg = Window.partitionBy(*group_cols, "_range")
+        w = seg.orderBy(*[s.column() for s in order])
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = rows.withColumn("_lpos", (F.row_number().over(w) - 1).cast("long")) \
+            .withColumn("_seg_rows", F.count(F.lit(1)).over(seg))
+        for c in sum_cols:
+            local = local.withColumn(f"_run_{c}", F.coalesce(F.sum(c).over(running), F.lit(0))) \
+                .withColumn(f"_segsum_{c}", F.coalesce(F.sum(c).over(seg), F.lit(0)))
+        for c in lag_cols:
+            local = local.withColumn(f"_lag1_{c}", F.lag(c, 1).over(w)) \
+                .withColumn(f"_lag2_{c}", F.lag(c, 2).over(w))
+        for c in lead_cols:
+            local = local.withColumn(f"_lead1_{c}", F.lead(c, 1).over(w))
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        for c in first_cols:
+            local = local.withColumn(f"_first_{c}", F.first(c).over(whole))
+        return local
+
+    local = windowed(ranged)
+    # Only groups that lie in several ranges need repair: at most one for each bound between ranges.
+    split = ranged
+    if group_cols:
+        groups = ranged.groupBy(*group_cols).agg(F.min("_range").alias("_low"), F.max("_range").alias("_high")) \
+            .filter("_low < _high")
+        split = ranged.join(F.broadcast(groups), [ranged[g].eqNullSafe(groups[g]) for g in group_cols], "left_semi")
+    edge = windowed(split).filter((F.col("_lpos") == 0) | (F.col("_lpos") >= F.col("_seg_rows") - 2))
     edge_cols = group_cols + ["_range", "_lpos", "_seg_rows"] + \
         [f"_segsum_{c}" for c in sum_cols] + list(dict.fromkeys(list(lag_cols) + list(lead_cols) + list(first_cols)))
     edge_rows = edge.select(*edge_cols).collect()

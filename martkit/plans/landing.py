@@ -49,3 +49,23 @@ def landing_file_sensor_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def increment_row_count_check_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return row_count_checks(read_table(spark, source_dir, "landing_files"),
                             read_table(spark, source_dir, "landing_lines"))
+
+
+def increment_rows(increments: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per report date: rows that its increments declare against rows that the feed holds.
+
+    A date without increments, or with one that declares no count, has nothing to compare with and fails.
+    """
+    declared = increments.groupBy("report_date").agg(
+        F.when(F.count_if(F.col("declared_rows").isNull()) == 0, F.sum("declared_rows")).alias("expected"))
+    held = feed.groupBy("report_date").agg(F.count(F.lit(1)).alias("observed"))
+    both = declared.join(held, "report_date", "full").withColumn("observed", F.coalesce("observed", F.lit(0)))
+    return both.select(
+        "report_date", F.lit("increment_rows").alias("check_name"), F.col("observed").cast("double").alias("observed"),
+        F.col("expected").cast("double").alias("expected"),
+        F.coalesce(F.col("observed") == F.col("expected"), F.lit(False)).alias("passed"), F.lit(True).alias("blocking"))
+
+
+def increment_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return increment_rows(spark.read.parquet(f"{source_dir}/feed_increments.parquet"),
+                          read_table(spark, source_dir, "order_feed"))

@@ -22,7 +22,8 @@ mart AS (
            coalesce(status = 'finished', false) AS is_finished,
            CASE WHEN coalesce(finished_at > plan_at, false) THEN floor((epoch_us(finished_at) - epoch_us(plan_at)) / 86400000000)::BIGINT ELSE 0 END AS delay_days,
            payment_amount,
-           payment_amount::DOUBLE * (country_base_rate + agreement_rate + transfer_rate) AS vat,
+           payment_amount::DOUBLE * (country_base_rate + agreement_rate
+               + CASE WHEN transfer_type IS NOT NULL AND transfer_model IS NOT NULL THEN transfer_rate END) AS vat,
            payment_amount::DOUBLE * agreement_commission AS profit,
            ship_country, started_at
     FROM latest

@@ -1,4 +1,4 @@
-"""Skew-safe ordered scans equal plain windows, whatever the data and split points."""
+"""Skew-safe ordered scans equal plain windows, whatever the data and ranges."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,13 +14,13 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=rows_strategy, descending=st.booleans(), split_points=st.integers(1, 9))
-def test_scan_matches_window(spark, rows, descending, split_points):
+@given(rows=rows_strategy, descending=st.booleans(), ranges=st.integers(1, 9))
+def test_scan_matches_window(spark, rows, descending, ranges):
     data = [(i, g, t, v) for i, (g, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "id long, g long, t int, v double")
     order = [Sort("t", descending=descending), Sort("id")]
     out = ordered_scan(df, ["g"], order, sum_cols=["v"], lag_cols=["id"], lead_cols=["id"], first_cols=["id"],
-                       split_points=split_points, rows_per_range=3)
+                       ranges=ranges)
     w = Window.partitionBy("g").orderBy(*[s.column() for s in order])
     ref = df.select("id", (F.row_number().over(w) - 1).alias("pos"),
                     F.count("*").over(Window.partitionBy("g")).alias("n"),
@@ -43,7 +43,7 @@ def test_scan_matches_window(spark, rows, descending, split_points):
 def test_equal_count_scores_match_ntile(spark, values, buckets, partitions):
     df = spark.createDataFrame(list(enumerate(values)), "id long, x int").repartition(partitions)
     order = [Sort("x", descending=True, nulls_first=True), Sort("id")]
-    scored = equal_count_scores(df, order, buckets, "score", rows_per_range=4, split_points=6)
+    scored = equal_count_scores(df, order, buckets, "score", ranges=6)
     ref = df.select("id", F.ntile(buckets).over(Window.orderBy(*[s.column() for s in order])).alias("nt"))
     assert {r["id"]: r["score"] for r in scored.collect()} == {r["id"]: r["nt"] for r in ref.collect()}
 
@@ -51,7 +51,7 @@ def test_equal_count_scores_match_ntile(spark, values, buckets, partitions):
 def test_hot_group_is_split_across_ranges(spark):
     rows = [(i, 1 if i % 3 else i % 50, i % 17) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, g long, t long")
-    out = ordered_scan(df, ["g"], [Sort("t"), Sort("id")], rows_per_range=100, split_points=20)
+    out = ordered_scan(df, ["g"], [Sort("t"), Sort("id")], ranges=300)
     hot = out.filter("g = 1").orderBy("_pos").select("id").collect()
     expected = sorted((r for r in rows if r[1] == 1), key=lambda r: (r[2], r[0]))
     assert [r["id"] for r in hot] == [r[0] for r in expected]
