@@ -349,7 +349,8 @@ class FeedGate:
         """Gate the given report dates (all dates when None); returns their log rows."""
         run_id = run_id or uuid.uuid4().hex
         batch = feed if report_dates is None else feed.filter(F.col("report_date").isin(report_dates))
-        sinks.replace_partitions(self.spark, self.incoming, batch, "report_date", touched=report_dates)
+        sinks.replace_partitions(self.spark, self.incoming, batch, "report_date", touched=report_dates,
+                                 reads_target=False)
         staged = self.spark.table(self.incoming)
         if report_dates is not None:
             staged = staged.filter(F.col("report_date").isin(report_dates))
@@ -361,17 +362,16 @@ class FeedGate:
         from pyspark.sql import Window
 
         blocked = F.max((F.col("blocking") & ~F.col("passed")).cast("int")).over(Window.partitionBy("report_date"))
-        logged = results.withColumn("published", blocked == 0).withColumn("run_id", F.lit(run_id))
-        sinks.replace_partitions(self.spark, self.log, logged, "report_date", touched=report_dates)
+        logged = sinks.stage(results.withColumn("published", blocked == 0).withColumn("run_id", F.lit(run_id)))
+        passing = logged.filter("published").select("report_date").distinct()
+        if not passing.isEmpty():
+            sinks.replace_partitions(self.spark, self.published, staged.join(passing, "report_date", "left_semi"),
+                                     "report_date", reads_target=False)
+        # The log says "published" only once the rows are there.
+        sinks.replace_partitions(self.spark, self.log, logged, "report_date", touched=report_dates,
+                                 reads_target=False)
         log = self.spark.table(self.log)
-        if report_dates is not None:
-            log = log.filter(F.col("report_date").isin(report_dates))
-        passing = log.filter("published").select("report_date").distinct()
-        to_publish = staged.join(passing, "report_date", "left_semi")
-        publish_dates = sinks.distinct_values(passing, "report_date")
-        if publish_dates:
-            sinks.replace_partitions(self.spark, self.published, to_publish, "report_date")
-        return log
+        return log if report_dates is None else log.filter(F.col("report_date").isin(report_dates))
 
 
 # ---------------------------------------------------------------- incremental warehouse
@@ -385,6 +385,10 @@ class FeedWarehouse:
     sales fact for those dates and the retention mart for their weeks, and
     upserts the three dimensions. Loading reports one by one, in any order,
     or twice, gives the same tables as ``load_all``.
+
+    Before the first table changes, a load stores its new current rows and the
+    copies they replace, and notes itself as ready in ``load_log``. The next
+    load first finishes one that was stopped after that point.
     """
 
     OUTPUTS = ("staging", "sales_fact", "retention", "customer_dim", "item_dim", "city_dim")
@@ -464,15 +468,34 @@ class FeedWarehouse:
                                      reads_target=False)
         for which in DIMENSIONS:
             if f"{which}_dim" in self.outputs:
-                sinks.replace_table(s, self.t[f"{which}_dim"],
-                                    latest_dimension(dimension_candidates(cur, which), which))
+                self._rebuild_dimension(which)
+        for load in self._stopped_loads():
+            self._note(load, "done")
+
+    def _rebuild_dimension(self, which: str) -> None:
+        sinks.replace_table(self.spark, self.t[f"{which}_dim"],
+                            latest_dimension(dimension_candidates(self.current(), which), which))
+
+    def _note(self, load: str, state: str) -> None:
+        self.spark.range(0, 1, 1, 1).select(F.lit(load).alias("load"), F.lit(state).alias("state")) \
+            .write.mode("append").parquet(f"{self.root}/load_log")
+
+    def _stopped_loads(self) -> list[str]:
+        """Loads that were ready but not done: one at most, as every load finishes it first."""
+        log = sinks.read_if_written(self.spark, f"{self.root}/load_log", "load string, state string")
+        if log is None:
+            return []
+        return [r[0] for r in log.groupBy("load").agg(F.max((F.col("state") == "done").cast("int")).alias("done"))
+                .filter("done = 0").select("load").collect()]
 
     def load_report(self, feed: DataFrame, report_date: dt.date) -> None:
-        """Apply the report of ``report_date`` incrementally (safe to rerun)."""
+        """Apply the report of ``report_date`` incrementally (safe to rerun, also after a stop)."""
         s = self.spark
         raw = feed.filter(F.col("report_date") == F.lit(report_date))
         batch = current_rows(raw)
         self._create(batch.limit(0))
+        for load in self._stopped_loads():
+            self._publish(load, resumed=True)
         if "staging" in self.outputs:
             sinks.replace_partitions(s, self.t["staging"], batch, "report_date", touched=[report_date])
             batch = s.table(self.t["staging"]).filter(F.col("report_date") == F.lit(report_date))
@@ -480,15 +503,29 @@ class FeedWarehouse:
             batch = sinks.stage(batch)
         batch = batch.select(*FEED_COLUMNS)
         ids = batch.select("uniq_id")
-        old = sinks.stage(self.current().join(ids, "uniq_id", "left_semi").select(*FEED_COLUMNS))
-        winners = sinks.stage(latest_per_key(old.unionByName(batch), ["uniq_id"], copy_order()))
+        current = s.table(self.t["current"])
+        # Older copies: only ids are read from the whole history, full rows from the days that hold copies.
+        old_days = sinks.distinct_values(current.select("uniq_id", "event_day").join(ids, "uniq_id", "left_semi"),
+                                         "event_day")
+        load = uuid.uuid4().hex
+        folder = f"{self.root}/loads/{load}"
+        old = sinks.stage(current.filter(sinks.partition_filter("event_day", old_days))
+                          .join(ids, "uniq_id", "left_semi").select(*FEED_COLUMNS), f"{folder}/old")
+        winners = sinks.stage(latest_per_key(old.unionByName(batch), ["uniq_id"], copy_order()), f"{folder}/winners")
+        days = sinks.distinct_values(self._with_day(old.unionByName(winners)), "event_day")
+        kept = current.filter(sinks.partition_filter("event_day", days)).join(ids, "uniq_id", "left_anti")
+        sinks.stage(kept.unionByName(self._with_day(winners)), f"{folder}/current")
+        self._note(load, "ready")
+        self._publish(load)
+
+    def _publish(self, load: str, resumed: bool = False) -> None:
+        """Bring every table to the state that the stored load gives; the same again when repeated."""
+        s = self.spark
+        old, winners, new_current = (s.read.parquet(f"{self.root}/loads/{load}/{part}")
+                                     for part in ("old", "winners", "current"))
         touched_rows = self._with_day(old.unionByName(winners))
         days = sinks.date_list(sinks.distinct_values(touched_rows, "event_day"))
-
-        kept = s.table(self.t["current"]).filter(sinks.partition_filter("event_day", days)) \
-            .join(ids, "uniq_id", "left_anti")
-        sinks.replace_partitions(s, self.t["current"], kept.unionByName(self._with_day(winners)),
-                                 "event_day", touched=days)
+        sinks.replace_partitions(s, self.t["current"], new_current, "event_day", touched=days, reads_target=False)
 
         dates = sinks.date_list(sinks.distinct_values(
             touched_rows.filter(F.col("event_at").isNotNull()), "event_day"))
@@ -507,7 +544,11 @@ class FeedWarehouse:
 
         for which in DIMENSIONS:
             if f"{which}_dim" in self.outputs:
-                self._upsert_dimension(which, old, winners, ids)
+                if resumed:  # the stop may have left the dimension half written
+                    self._rebuild_dimension(which)
+                else:
+                    self._upsert_dimension(which, old, winners, winners.select("uniq_id"))
+        self._note(load, "done")
 
     def _upsert_dimension(self, which: str, old: DataFrame, winners: DataFrame, ids: DataFrame) -> None:
         """Insert new keys and update touched ones; keys whose latest row was replaced are recomputed."""

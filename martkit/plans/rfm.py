@@ -21,6 +21,7 @@ from martkit.operators.checks import blocking_failures
 from martkit.operators.ordered import Sort, equal_count_scores
 from martkit.plans.orders import is_closed, order_status_from_log, rfm_source_checks
 from martkit.session import new_run_dir
+from martkit.sources.sinks import read_if_written
 from martkit.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2025, 3, 1)
@@ -196,11 +197,11 @@ def rfm_segments_mart_job(spark: SparkSession, source_dir: str, as_of: dt.dateti
     results = rfm_source_quality_job(spark, source_dir, results_path or f"{base}/check_results")
     shoppers, orders = _inputs(spark, source_dir)
     if blocking_failures(results):
-        try:
-            return spark.read.parquet(mart_path)
-        except Exception:
+        mart = read_if_written(spark, mart_path)
+        if mart is None:
             return spark.createDataFrame([], "shopper_id bigint, recency bigint, frequency bigint, "
                                              "monetary_value bigint, segment string")
+        return mart
     metrics = log_status_metrics(shoppers, orders, read_table(spark, source_dir, "order_status_log"), as_of)
     staged = f"{base}/staged-{uuid.uuid4().hex}"
     segments(all_scores(metrics)).write.parquet(staged)

@@ -11,6 +11,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +39,17 @@ def stage(df: DataFrame, folder: str | None = None) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet rows under ``path``; None when nothing was written there yet. Other failures are raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def _sql_literal(value, dtype: T.DataType) -> str:
     if isinstance(dtype, T.DateType):
         return f"DATE'{value.isoformat()}'"

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martkit.sources.sinks import read_if_written
+
 EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
@@ -19,11 +21,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """All stored micro-batch outputs under ``path``; None when nothing was written yet."""
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except Exception:
-        return None
+    return read_if_written(spark, path, schema)
 
 
 def instant(ntz: Column) -> Column:

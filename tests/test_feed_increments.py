@@ -63,6 +63,32 @@ def test_one_by_one_equals_rebuild(spark, raw, workdir, order):
     assert snapshot(wh) == rebuilt(raw)
 
 
+@pytest.mark.parametrize("published", range(1, 8))
+def test_stopped_load_is_finished_by_the_next(spark, workdir, monkeypatch, published):
+    """A load that stops after any of its seven tables, then runs again from a new process."""
+    moved = row("u1", D2, "2024-01-02 10:00:00", 9, 13, 1, 10.0, city=2)  # other day, customer, item and city
+    raw = spark.createDataFrame([r for r in FEED if r[1] < D3] + [moved], ORDER_FEED_SCHEMA)
+    feed.FeedWarehouse(spark, workdir).load_all(raw.filter(F.col("report_date") < D2))
+    done = []
+
+    def stopping(publish):
+        def run(*args, **kwargs):
+            publish(*args, **kwargs)
+            done.append(args[1])
+            if len(done) == published:
+                raise InterruptedError
+        return run
+
+    with monkeypatch.context() as patched:
+        for name in ("replace_partitions", "replace_table"):
+            patched.setattr(feed.sinks, name, stopping(getattr(feed.sinks, name)))
+        with pytest.raises(InterruptedError):
+            feed.FeedWarehouse(spark, workdir).load_report(raw, D2)
+    again = feed.FeedWarehouse(spark, workdir)
+    again.load_report(raw, D2)
+    assert snapshot(again) == rebuilt(raw)
+
+
 def test_refresh_after_bulk_and_emptied_date(spark, raw, workdir):
     wh = feed.FeedWarehouse(spark, workdir)
     wh.load_all(raw.filter(F.col("report_date") < D2))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from martkit.plans import feed, reports
 from martkit.sources.jdbc import jdbc_read, jdbc_replace
+from martkit.sources.sinks import read_if_written
 from martkit.sources.tables import SchemaMismatch, typed_scan
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -23,6 +24,15 @@ def test_typed_scan(spark, workdir):
         typed_scan(spark, f"{workdir}/t", T.StructType([T.StructField("cost", T.DecimalType(18, 2))]))
 
 
+def test_only_missing_data_reads_as_none(spark, workdir):
+    assert read_if_written(spark, f"{workdir}/none") is None
+    spark.range(3).write.parquet(f"{workdir}/some")
+    assert read_if_written(spark, f"{workdir}/some").count() == 3
+    spark.createDataFrame([("not Parquet",)], "value string").write.text(f"{workdir}/broken")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        read_if_written(spark, f"{workdir}/broken").count()
+
+
 def test_jdbc_round_trip(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     rows = [(i, f"Имя {i}", dt.datetime(2024, 1, 1, 0, 0, i % 60, 123456)) for i in range(1, 50)] + \
