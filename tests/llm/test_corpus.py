@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.llm import language_model, near_dedup
+from martkit.llm import language_model, near_dedup, repeats, suffixes
 from martkit.llm.decontamination import leaked_passages, without_leaks
 from martkit.llm.language_model import score_texts
 from martkit.llm.mixing import mix_sources, mixed_documents
@@ -72,7 +72,23 @@ def test_near_duplicates_match_all_pairs(docs, texts, block, monkeypatch):
     assert left.columns == docs.columns and left.count() == len(set(group))
 
 
-def test_repeats_match_all_strings(docs, texts):
+def test_equal_strings_match_a_dictionary(monkeypatch):
+    monkeypatch.setattr(suffixes, "BLOCK_SUFFIXES", 128)
+    rng = np.random.default_rng(5)
+    piece = rng.integers(0, 3, 400, np.uint8)
+    data = np.concatenate([piece, piece[50:300], np.zeros(300, np.uint8), rng.integers(0, 256, 200, np.uint8), piece])
+    for length in (8, 64, 100):
+        starts = rng.permutation(len(data) - length + 1)
+        first, back = {}, {}
+        for s, n in zip(starts, suffixes.equal_strings(data, starts, length).tolist()):
+            string = data[s:s + length].tobytes()
+            assert first.setdefault(string, n) == n and back.setdefault(n, string) == string
+    assert len(suffixes.equal_strings(data[:0], starts[:0], 100)) == 0
+
+
+@pytest.mark.parametrize("busy", [100_000, 3])
+def test_repeats_match_all_strings(docs, texts, busy, monkeypatch):
+    monkeypatch.setattr(repeats, "BUSY_RUNS", busy)
     first = {}
     raw = [(t or "").encode() for t in texts]
     for i, b in enumerate(raw):
