@@ -31,6 +31,8 @@ BUCKET_BYTES = 32 << 20
 #: An anchor with more runs than this, or than one in a million of all, is too frequent for one task.
 BUSY_RUNS = 100_000
 _COUNTED = 16
+#: Sorting suffixes takes more memory than comparing runs, so its buckets are smaller by this factor.
+FINER = 4
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -115,10 +117,11 @@ def _send(buckets: int, part: pa.RecordBatch, texts: np.ndarray, starts: np.ndar
     by = hashes if groups is None else np.where(groups == 0, hashes, groups)
     to = np.where(again, buckets, (by >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(to, kind="stable")
-    cuts = np.searchsorted(to[order], np.arange(buckets + 2))
+    cuts = np.flatnonzero(np.append(True, np.diff(to[order]) != 0))[:len(order)]
     rows = []
-    for b in np.flatnonzero(np.diff(cuts)):
-        at = order[cuts[b]:cuts[b + 1]]
+    for a, z in zip(cuts, np.append(cuts[1:], len(order))):
+        at = order[a:z]
+        b = to[at[0]]
         settled = b == buckets
         used, text = np.unique(texts[at], return_inverse=True)
         rows.append((int(owners[1, 0] % buckets if settled else b), name, settled, b"" if settled else hashes[at].tobytes(),
@@ -251,7 +254,7 @@ def _send_contested(buckets: int, length: int):
                     start, of = _steps(first[single], many), np.repeat(text[single], many)
                     yield _send(buckets, part, of, start, _Hashes(data).of(start + bounds[of], start + bounds[of] + length))
                 owners, name = _owners(part)
-                to = buckets + group.astype(np.uint32) % buckets
+                to = buckets + group.astype(np.uint32) % (FINER * buckets)
                 order = np.flatnonzero(~single)
                 order = order[np.argsort(to[order], kind="stable")]
                 cuts = np.flatnonzero(np.append(True, np.diff(to[order]) != 0))[:len(order)]
