@@ -16,17 +16,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.plans.feed import current_rows, sales_fact
+from martkit.plans.feed import current_rows, signed
+from martkit.session import cut_lineage
 from martkit.sources.tables import read_table
 
 # Smoothing weight (in rows) that pulls per-item and per-customer refund rates to the overall rate.
 PRIOR_ROWS = 20.0
 
 
-def _rate_feature(train: DataFrame, key: str, prior: float, name: str) -> DataFrame:
-    return train.groupBy(key).agg(F.sum("label").alias("_r"), F.count(F.lit(1)).alias("_n")) \
-        .select(key, ((F.col("_r") + F.lit(prior * PRIOR_ROWS)) / (F.col("_n") + F.lit(PRIOR_ROWS))).alias(name),
-                F.log1p("_n").alias(f"{name}_log_rows"))
+def _with_rate(lines: DataFrame, key: str, prior: float, name: str) -> DataFrame:
+    """Refund rate and row count of the line's ``key`` over all training lines but the line itself."""
+    seen = lines.filter(F.col("train") & F.col(key).isNotNull()).groupBy(key) \
+        .agg(F.sum("label").alias("_r"), F.count(F.lit(1)).alias("_n"))
+    own = F.col("train").cast("int")
+    others = F.greatest(F.coalesce(F.col("_n"), F.lit(0)) - own, F.lit(0))
+    refunds = F.when(F.col("_n").isNull(), 0.0).otherwise(F.col("_r") - own * F.col("label"))
+    return lines.join(seen, key, "left") \
+        .withColumn(name, (refunds + F.lit(prior * PRIOR_ROWS)) / (others + F.lit(PRIOR_ROWS))) \
+        .withColumn(f"{name}_log_rows", F.log1p(others)).drop("_r", "_n")
 
 
 def refund_examples(current: DataFrame) -> DataFrame:
@@ -41,43 +48,39 @@ def refund_examples(current: DataFrame) -> DataFrame:
 
 
 def refund_propensity(current: DataFrame, holdout_from: dt.datetime | None = None) -> tuple[DataFrame, float]:
-    """Probability that each held-out line is a refund, and the held-out area under ROC.
+    """Probability that each order line is refunded, and the area under ROC over held-out lines.
 
-    Lines before ``holdout_from`` (default: the last fifth of the time span)
-    train the model; item and customer refund rates are learned from the
-    training lines only, so no held-out label leaks into a feature.
+    Lines before ``holdout_from`` (default: the last fifth of the time span) train the model; the others are
+    marked ``held_out``. Item and customer refund rates are learned from training lines, and never from the
+    line that they describe. Lines without an event time are left out.
     """
     examples = refund_examples(current)
     if holdout_from is None:
         lo, hi = examples.agg(F.min("event_at"), F.max("event_at")).first()
         holdout_from = lo + (hi - lo) * 4 / 5
     cut = F.lit(holdout_from.isoformat(sep=" ")).cast("timestamp_ntz")
-    train, test = examples.filter(F.col("event_at") < cut), examples.filter(F.col("event_at") >= cut)
-    prior = train.agg(F.avg("label")).first()[0] or 0.0
-    item_rate = _rate_feature(train, "item_id", prior, "item_rate")
-    cust_rate = _rate_feature(train.filter(F.col("customer_id").isNotNull()), "customer_id", prior, "cust_rate")
-
-    def featurize(df):
-        out = df.join(item_rate, "item_id", "left").join(cust_rate, "customer_id", "left")
-        return out.fillna({"item_rate": prior, "cust_rate": prior, "item_rate_log_rows": 0.0,
-                           "cust_rate_log_rows": 0.0})
+    examples = cut_lineage(examples.withColumn("train", F.col("event_at") < cut))
+    prior = examples.filter("train").agg(F.avg("label")).first()[0] or 0.0
+    rated = _with_rate(_with_rate(examples, "item_id", prior, "item_rate"), "customer_id", prior, "cust_rate")
 
     cols = ["item_rate", "cust_rate", "item_rate_log_rows", "cust_rate_log_rows", "weekday", "hour",
             "log_amount", "qty"]
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
+    lines = VectorAssembler(inputCols=cols, outputCol="features").transform(rated)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01) \
-        .fit(assembler.transform(featurize(train)))
-    scored = model.transform(assembler.transform(featurize(test)))
+        .fit(lines.filter("train"))
+    scored = model.transform(lines)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored)
+                                        metricName="areaUnderROC").evaluate(scored.filter("not train"))
     result = scored.select("uniq_id", "item_id", "customer_id", "event_at", F.col("label").cast("int").alias("refunded"),
-                           vector_to_array("probability")[1].alias("refund_probability"))
+                           vector_to_array("probability")[1].alias("refund_probability"),
+                           (~F.col("train")).alias("held_out"))
     return result, auc
 
 
 def daily_item_quantity(current: DataFrame) -> DataFrame:
-    """Net quantity per item and day (refunds negative), from the daily sales fact."""
-    return sales_fact(current).groupBy("item_id", "date_id").agg(F.sum("quantity").alias("quantity"))
+    """Net quantity per item and day (refunds negative), with sales whose customer isn't known."""
+    return current.filter(F.col("event_at").isNotNull()).groupBy("item_id", F.to_date("event_at").alias("date_id")) \
+        .agg(F.sum(signed("quantity")).cast("long").alias("quantity"))
 
 
 def demand_forecast(daily: DataFrame, last_day: dt.date, weeks: int = 4, horizon: int = 7) -> DataFrame:
@@ -102,9 +105,9 @@ def demand_forecast(daily: DataFrame, last_day: dt.date, weeks: int = 4, horizon
 
 
 def refund_propensity_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Held-out order lines with their refund probability."""
+    """Every shipped order line with the probability that it is refunded later."""
     result, _ = refund_propensity(current_rows(read_table(spark, source_dir, "order_feed")))
-    return result
+    return result.filter("refunded = 0").drop("refunded")
 
 
 def item_demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,6 +44,30 @@ def test_forecast_matches_pandas(spark):
 def test_refund_model_is_calibrated_on_held_out_lines(spark, data_dir):
     current = current_rows(spark.read.parquet(f"{data_dir}/sf0.01/order_feed.parquet"))
     scored, auc = models.refund_propensity(current)
-    stats = scored.agg(F.avg("refund_probability").alias("p"), F.avg("refunded").alias("y"), F.count("*").alias("n")).first()
+    assert scored.count() == current.filter("event_at is not null").count()
+    stats = scored.filter("held_out").agg(F.avg("refund_probability").alias("p"), F.avg("refunded").alias("y"), F.count("*").alias("n")).first()
     assert stats["n"] > 0 and 0.0 <= auc <= 1.0
     assert abs(stats["p"] - stats["y"]) < 0.03
+
+
+def test_refund_model_ranks_held_out_lines_and_ignores_own_label(spark):
+    start = dt.datetime(2024, 11, 1)
+    # Every fourth line of item 1 is shipped, every other one refunded; item 2 the other way round.
+    rows = [(f"u{i}", start + dt.timedelta(hours=i), 1 + i % 2, None if i % 5 == 0 else 1000 + i, 1, 10.0,
+             "refunded" if (i // 2 % 4 > 0) == (i % 2 == 0) else "shipped") for i in range(600)]
+    current = spark.createDataFrame(rows, "uniq_id string, event_at timestamp_ntz, item_id long, customer_id long, "
+                                          "quantity long, payment_amount double, status string")
+    scored, auc = models.refund_propensity(current)
+    assert auc > 0.7 and scored.count() == 600
+    # Each customer has one line, so a customer rate that knew the line's own label would give it away.
+    by_item = scored.filter("not held_out and customer_id is not null").groupBy("item_id") \
+        .agg((F.max("refund_probability") - F.min("refund_probability")).alias("spread")).collect()
+    assert all(r["spread"] < 0.3 for r in by_item)
+
+
+def test_demand_counts_sales_without_a_customer(spark):
+    day = dt.datetime(2025, 1, 3, 12)
+    current = spark.createDataFrame([(day, 1, None, 3, "shipped"), (day, 1, 7, 2, "shipped"), (day, 1, 7, 1, "refunded"),
+                                     (None, 1, 7, 9, "shipped")],
+                                    "event_at timestamp_ntz, item_id long, customer_id long, quantity long, status string")
+    assert [tuple(r) for r in models.daily_item_quantity(current).collect()] == [(1, day.date(), 4)]
