@@ -2,13 +2,14 @@
 
 A word's probability has two factors: its class given the word before, and the word given its class and
 the word before. Each frequent word is a class of its own; the others fall into classes by hash, as many as
-the corpus needs for each to fit one task. Inside a class every context (the previous word, hashed) is a
-restaurant whose customers are words; its tables are the customers of the class's shared parent restaurant.
-Seating is sampled by blocked Gibbs sweeps: the customers of one word in one restaurant leave together and
-sit down one after another given everyone else. Probabilities are averaged over the sampled seatings.
-
-Classes make the model exact and scalable at once: everything that a class needs lies in its own task, and
-frequent words, which would overload one, are counted where they are read and never shuffled.
+the corpus needs for each to fit one task. Both factors are Pitman-Yor models: every previous word is a
+restaurant whose customers are classes, and in every class a restaurant whose customers are words. Tables
+are the customers of a parent restaurant, which the contexts dealt to one task share. Seating is sampled by
+blocked Gibbs sweeps: the customers of one word in one restaurant leave together and sit down one after
+another given everyone else. Probabilities are averaged over the sampled seatings.
+
+So everything that a restaurant needs lies in one task. What follows a frequent word would overload one; it
+takes few different classes, so it is counted where it is read, and only the counts are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,25 +26,23 @@ from pyspark.sql import functions as F
 from martkit.llm.words import WordList, chunks, mixed, word_hashes
 from martkit.session import new_run_dir
 
-CONTEXT_BITS, COARSE = 16, 256
 FREQUENT = 0.001
 CLASS_TOKENS = 2_000_000
 DISCOUNT, STRENGTH = 0.8, 1.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 1.0
-CLASS_STRENGTH = 200.0
 BURN_IN, SAMPLES = 2, 3
 END = mixed(np.array([0xE0D], np.uint64))[0]
 
 
 def _tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words and one end per text; the context of each; the text it belongs to."""
+    """Words and one end per text; the word before each; the text it belongs to."""
     hashes, rows = word_hashes(data, bounds)
     words = np.diff(rows)
     owner = np.repeat(np.arange(len(words)), words)
     tokens = np.full(len(hashes) + len(words), END)
     tokens[np.arange(len(hashes)) + owner] = hashes
     before = np.append(END, tokens[:-1]) if len(tokens) else tokens
-    return tokens, (before >> np.uint64(64 - CONTEXT_BITS)).astype(np.int64), np.repeat(np.arange(len(words)), words + 1)
+    return tokens, before, np.repeat(np.arange(len(words)), words + 1)
 
 
 def _class_of(tokens: np.ndarray, frequent: WordList, classes: int) -> np.ndarray:
@@ -65,49 +65,65 @@ def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _class_counts(frequent: WordList, classes: int):
+    """How often each class follows each frequent word, and (in a last row) all other words."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = classes + len(frequent.words)
-        counts = np.zeros(COARSE * width, np.int64)
+        places, width = len(frequent.words), classes + len(frequent.words)
+        counts = np.zeros((places + 1) * width, np.int64)
         for batch in batches:
             for _, data, bounds in chunks(batch):
-                tokens, contexts, _ = _tokens(data, bounds)
-                counts += np.bincount(contexts % COARSE * width + _class_of(tokens, frequent, classes), minlength=len(counts))
+                tokens, before, _ = _tokens(data, bounds)
+                place = np.full(len(tokens), places)
+                at, word = frequent.find(before)
+                place[at] = word
+                counts += np.bincount(place * width + _class_of(tokens, frequent, classes), minlength=len(counts))
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
     return run
 
 
 def _deal_tokens(frequent: WordList, classes: int, table: np.ndarray):
-    """Send each token to its class; what frequent words and classes add to a text's scores is settled here."""
+    """Send each token to its class, and its class to the task of the word before.
+
+    The classes that follow frequent words are scored here, from the restaurants that ``table`` fills.
+    """
     in_class = table.sum(0)
-    share = (in_class + 0.5) / (in_class.sum() + 0.5 * len(in_class))
-    log_class = np.log10((table + CLASS_STRENGTH * share) / (table.sum(1, keepdims=True) + CLASS_STRENGTH))
-    log_count = np.where(np.arange(len(in_class)) < classes, 0, np.log10(in_class + 1))
+    places, width = len(frequent.words), len(in_class)
+    log_class = np.zeros((places, width))
+    if places:
+        log_class = np.log10(probabilities(np.tile(np.arange(width), places), np.repeat(np.arange(places), width),
+                                           table[:-1].ravel(), 0, width)[1]).reshape(places, width)
+    log_count = np.where(np.arange(width) < classes, 0, np.log10(in_class + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part, data, bounds in chunks(batch):
-                tokens, contexts, owner = _tokens(data, bounds)
-                kind = _class_of(tokens, frequent, classes)
+                tokens, before, owner = _tokens(data, bounds)
+                kind, after = (_class_of(x, frequent, classes) for x in (tokens, before))
                 n = len(part)
                 known = np.bincount(owner, (kind >= classes) & (in_class[kind] > 0), n)
                 base = np.bincount(owner, log_count[kind], n)
-                score = np.bincount(owner, log_class[contexts % COARSE, kind], n)
-                order = np.argsort(kind, kind="stable")
-                ends = np.searchsorted(kind[order], np.arange(classes + 1))
+                here = after >= classes
+                score = np.bincount(owner[here], log_class[after[here] - classes, kind[here]], n)
                 train = part.column(2).to_numpy(zero_copy_only=False)
                 mark = (owner * 2 + train[owner]).astype(np.uint32)
+                codes = kind.astype(np.min_scalar_type(width))
+                contexts = (before >> np.uint64(32)).astype(np.uint32)
                 length = np.bincount(owner, minlength=n)
                 rows = [(chunk % classes, chunk, np.stack([length, known, base, score]).tobytes(), b"", b"")]
-                for c in np.flatnonzero(np.diff(ends)):
-                    at = order[ends[c]:ends[c + 1]]
-                    rows.append((c, chunk, tokens[at].tobytes(), contexts[at].astype(np.uint16).tobytes(), mark[at].tobytes()))
+                for task, first, customers in ((kind, 0, tokens), (after, classes, codes)):
+                    order = np.argsort(task, kind="stable")
+                    ends = np.searchsorted(task[order], np.arange(classes + 1))
+                    for c in np.flatnonzero(np.diff(ends)):
+                        at = order[ends[c]:ends[c + 1]]
+                        rows.append((first + c, chunk, customers[at].tobytes(), contexts[at].tobytes(),
+                                     np.diff(mark[at], prepend=np.uint32(0)).tobytes()))
                 texts = [pa.array([x.to_pylist()] + [None] * (len(rows) - 1), pa.list_(x.type))
                          for x in (part.column(0), part.column(2))]
                 kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
                 yield pa.RecordBatch.from_arrays([*(pa.array(x, t) for x, t in zip(zip(*rows), kinds)), *texts],
-                                                 ["class", "chunk", "tokens", "contexts", "marks", "doc_ids", "train"])
+                                                 ["task", "chunk", "tokens", "contexts", "marks", "doc_ids", "train"])
                 chunk += 1
     return run
 
@@ -129,68 +145,91 @@ def seat(n: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Gener
     return tables
 
 
-def class_probabilities(words: np.ndarray, contexts: np.ndarray, train: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Training count of each token's word, and its averaged probability given class and context."""
+def probabilities(words: np.ndarray, contexts: np.ndarray, train: np.ndarray, seed: int,
+                  outcomes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Training count of each token's word, and its averaged probability given the context.
+
+    ``train`` says how often each token counts. There are ``outcomes`` possible words; by default those that
+    occur in training and one for all others. Where outcomes are given, the discount follows from how many
+    pairs occur once and twice, as few outcomes repeat far more than words do.
+    """
     rng = np.random.default_rng(seed)
     _, word = np.unique(words, return_inverse=True)
     count = np.bincount(word, train, word.max() + 1)
-    types = np.count_nonzero(count)
-    cells, cell = np.unique(contexts * len(count) + word, return_inverse=True)
+    cells, cell = np.unique(contexts.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64), return_inverse=True)
     customers = np.bincount(cell, train, len(cells))
-    place, own = cells // len(count), cells % len(count)
+    del word
+    context, own = cells >> np.uint64(32), (cells & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    place = np.cumsum(np.append(False, context[1:] != context[:-1]))
     taken = customers > 0
-    size = 1 << CONTEXT_BITS
+    discount = DISCOUNT
+    if outcomes:
+        once, twice = np.count_nonzero(customers == 1), np.count_nonzero(customers == 2)
+        discount = min(max(once / max(once + 2 * twice, 1), 0.05), DISCOUNT)
+    size = place[-1] + 1
     total = np.bincount(place, customers, size)
+    outcomes = outcomes or np.count_nonzero(count) + 1
     tables = taken.astype(float)
     root = (count > 0).astype(float)
     mean = np.zeros(len(cells))
     for sweep in range(BURN_IN + SAMPLES):
         guests = np.bincount(own, tables, len(count))
-        parent = (guests - ROOT_DISCOUNT * root + (ROOT_STRENGTH + ROOT_DISCOUNT * root.sum()) / (types + 1)) \
+        parent = (guests - ROOT_DISCOUNT * root + (ROOT_STRENGTH + ROOT_DISCOUNT * root.sum()) / outcomes) \
             / (ROOT_STRENGTH + guests.sum())
         open_tables = np.bincount(place, tables, size)
-        fresh = (STRENGTH + DISCOUNT * open_tables[place]) * parent[own]
+        fresh = (STRENGTH + discount * open_tables[place]) * parent[own]
         if sweep >= BURN_IN:
-            mean += (customers - DISCOUNT * tables + fresh) / (STRENGTH + total[place]) / SAMPLES
-        tables[taken] = seat(customers[taken], fresh[taken], DISCOUNT, rng)
+            mean += (customers - discount * tables + fresh) / (STRENGTH + total[place]) / SAMPLES
+        tables[taken] = seat(customers[taken], fresh[taken], discount, rng)
         guests = np.bincount(own, tables, len(count))
         held = guests > 0
-        fresh = np.full(held.sum(), (ROOT_STRENGTH + ROOT_DISCOUNT * root.sum()) / (types + 1))
+        fresh = np.full(held.sum(), (ROOT_STRENGTH + ROOT_DISCOUNT * root.sum()) / outcomes)
         root[held] = seat(guests[held], fresh, ROOT_DISCOUNT, rng)
-    return count[word], mean[cell]
-
-
-def _score_class(key: tuple, held: pa.Table) -> pa.Table:
-    """Sums for each text of each chunk over the tokens of one class."""
-    held = held.combine_chunks()
-    out = []
-    rows = [dict(zip(held.schema.names, r)) for r in zip(*(c.to_pylist() for c in held.columns))]
-    for r in rows:
-        if r["doc_ids"] is not None:
-            out.append((r["chunk"], r["tokens"], r["doc_ids"], r["train"], 0))
-    rows = sorted((r for r in rows if r["doc_ids"] is None), key=lambda r: r["chunk"])
-    if rows:
-        words, contexts, marks = (np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in (
-            ("tokens", np.uint64), ("contexts", np.uint16), ("marks", np.uint32)))
-        count, p = class_probabilities(words, contexts.astype(np.int64), (marks & 1).astype(float), key[0].as_py())
-        types = len(np.unique(words[count > 0]))
-        ends = np.cumsum([len(r["tokens"]) // 8 for r in rows])
-        for r, a, b in zip(rows, [0, *ends[:-1]], ends):
-            owner = (marks[a:b] >> 1).astype(np.int64)
-            sums = np.stack([np.bincount(owner, w) for w in (
-                np.zeros(b - a), count[a:b] > 0, np.log10(count[a:b] + 1), np.log10(p[a:b]))])
-            out.append((r["chunk"], sums.tobytes(), None, None, types))
-            types = 0
-    kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64())
-    return pa.table([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names=["chunk", "sums", "doc_ids", "train", "types"])
+    return count[own][cell], mean[cell]
+
+
+def _joined(held: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The numbers in all rows of a binary column, end to end."""
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in held.column(name)])
+
+
+def _trained(held: pa.Table) -> np.ndarray:
+    return np.concatenate([np.cumsum(np.frombuffer(x.as_buffer(), np.uint32), dtype=np.uint32) & 1 for x in held.column("marks")])
+
+
+def _score_task(classes: int, width: int):
+    """Sums for each text of each chunk: over the words of one class, or the classes after one task's contexts."""
+    return lambda key, held: _score(key[0].as_py(), held.combine_chunks(), classes, width)
+
+
+def _score(task: int, held: pa.Table, classes: int, width: int) -> pa.Table:
+    in_class = task < classes
+    texts = held.filter(pc.is_valid(held.column("doc_ids")))
+    out = [(r["chunk"], None, r["tokens"], r["doc_ids"], r["train"], 0) for r in texts.to_pylist()]
+    held = held.filter(pc.is_null(held.column("doc_ids"))).select(["chunk", "tokens", "contexts", "marks"]).sort_by("chunk")
+    if len(held):
+        words = _joined(held, "tokens", np.uint64 if in_class else np.min_scalar_type(width))
+        count, p = probabilities(words, _joined(held, "contexts", np.uint32), _trained(held), task, None if in_class else width)
+        types = len(np.unique(words[count > 0])) if in_class else 0
+        a = 0
+        for chunk, marks in zip(held.column("chunk").to_pylist(), held.column("marks")):
+            owner = np.cumsum(np.frombuffer(marks.as_buffer(), np.uint32), dtype=np.uint32) >> 1
+            b = a + len(owner)
+            texts, owner = np.unique(owner, return_inverse=True)
+            sums = [np.bincount(owner, w) for w in (
+                np.zeros(b - a), in_class * (count[a:b] > 0), in_class * np.log10(count[a:b] + 1), np.log10(p[a:b]))]
+            out.append((chunk, texts.tobytes(), np.stack(sums).tobytes(), None, None, types))
+            a, types = b, 0
+    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64())
+    return pa.table([pa.array(x, t) for x, t in zip(zip(*out), kinds)],
+                    names=["chunk", "texts", "sums", "doc_ids", "train", "types"])
 
 
 def _add_up(key: tuple, held: pa.Table) -> pa.Table:
     ids, train = (next(x for x in held.column(c).to_pylist() if x is not None) for c in ("doc_ids", "train"))
     total = np.zeros((4, len(ids)))
-    for sums in held.column("sums").to_pylist():
-        part = np.frombuffer(sums).reshape(4, -1)
-        total[:, :part.shape[1]] += part
+    for texts, sums in zip(held.column("texts").to_pylist(), held.column("sums").to_pylist()):
+        total[:, slice(None) if texts is None else np.frombuffer(texts, np.uint32)] += np.frombuffer(sums).reshape(4, -1)
     return pa.table([pa.array(ids, pa.int64()), pa.array(train), *map(pa.array, (*total[:2].astype(np.int64), *total[2:]))],
                     names=["doc_id", "train", "n_tokens", "n_known", "log_counts", "score"])
 
@@ -215,16 +254,17 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     frequent = WordList(np.array([r["word"] for r in often.filter(~F.col("everything") & (
         F.col("n") >= FREQUENT * tokens)).select("word").collect()], np.int64).view(np.uint64))
     classes = -(-tokens // CLASS_TOKENS) or 1
-    table = np.zeros(COARSE * (classes + len(frequent.words)), np.int64)
+    width = classes + len(frequent.words)
+    table = np.zeros((len(frequent.words) + 1) * width, np.int64)
     for at, n in seen.mapInArrow(_class_counts(frequent, classes), "at long, n long").groupBy("at").agg(F.sum("n")).collect():
         table[at] = n
-    table = table.reshape(COARSE, -1)
+    table = table.reshape(-1, width)
 
     dealt = rows.mapInArrow(
         _deal_tokens(frequent, classes, table),
-        "class int, chunk long, tokens binary, contexts binary, marks binary, doc_ids array<long>, train array<boolean>")
-    dealt.groupBy("class").applyInArrow(_score_class, "chunk long, sums binary, doc_ids array<long>, "
-                                         "train array<boolean>, types long") \
+        "task int, chunk long, tokens binary, contexts binary, marks binary, doc_ids array<long>, train array<boolean>")
+    dealt.groupBy("task").applyInArrow(_score_task(classes, width), "chunk long, texts binary, sums binary, "
+                                       "doc_ids array<long>, train array<boolean>, types long") \
         .write.parquet(folder)
     sums = spark.read.parquet(folder)
     types = (sums.agg(F.sum("types")).first()[0] or 0) + int(np.count_nonzero(table[:, classes:].sum(0)))

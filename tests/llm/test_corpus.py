@@ -125,6 +125,25 @@ def test_language_model_counts_and_gain(docs, texts, monkeypatch):
     assert all(r["score"] > r["base_score"] for r in copies)
 
 
+def test_language_model_knows_what_frequent_words_follow(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CLASS_TOKENS", 20_000)
+    # Made-up language: "yes" follows one half of 3,000 words, "no" the other.
+    rng = random.Random(5)
+    pair = lambda i, turned: f"w{i} {('yes', 'no')[(i * 7919 % 3001 + turned) % 2]}"
+    text = lambda turned: " ".join(pair(rng.randrange(3000), turned) for _ in range(500))
+    rows = [(i, text(0)) for i in range(60)] + [(60, text(0)), (61, text(1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < 60).collect()}
+    assert score[60] - score[61] > 500 * math.log10(5)
+
+
+def test_language_model_probabilities_add_up():
+    rng = np.random.default_rng(2)
+    words, contexts = np.tile(np.arange(30), 50), np.repeat(np.arange(50), 30)
+    p = language_model.probabilities(words, contexts, rng.poisson(0.5, 1500), 1, 30)[1]
+    assert np.allclose(p.reshape(50, 30).sum(1), 1)
+
+
 def test_mix_meets_targets(docs):
     rows = mix_sources(docs).collect()
     total = sum(r["size"] for r in rows)
