@@ -1,17 +1,20 @@
 """Personal data in documents: recognisable values, and the words near them that give them away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form. A word beside such a value
-can reveal it even after it is removed: if a name always stands with one phone number, the name tells the
-number. How strongly is estimated from the whole corpus: a word discloses a value when at least
-``disclosure`` of all documents that hold the word hold it next to that value, in several different
-surroundings (copies of one passage count once). Such words are reported, and removed, with the value.
+can reveal it even after it is removed: a name that mostly stands with phone numbers tells whose number it
+was. How strongly is estimated from the whole corpus, over all values of a kind, as most values occur once: a
+word discloses a kind when more than ``disclosure`` of the documents that hold the word hold it next to such a
+value. The share is smoothed as if the word had one more surroundings, without a value; copies of one passage
+are one surroundings, so a single passage never convicts a word at the default of a half. Such words are
+reported, and removed, with the value. Labels that mostly introduce values ("tel.") are among them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import md5, sha256
+from hashlib import md5
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -68,22 +71,31 @@ def _number(text: str) -> int:
     return int.from_bytes(md5(text.encode()).digest()[:8], "little", signed=True)
 
 
+def _words_before(text: str, end: int, reach: int) -> list[tuple[int, int]]:
+    width = 40 * reach
+    while True:
+        words = [m.span() for m in _WORD.finditer(text, max(0, end - width), end)]
+        if len(words) > reach or width >= end:  # the first word may be cut, the last ``reach`` are whole
+            return words[-reach:]
+        width *= 2
+
+
 def _neighbours(text: str, spans: list[tuple[str, int, int]], reach: int) -> Iterator[dict]:
-    """The words beside each value (not those that hold a value), with a number for value and surroundings."""
-    for _, start, end in spans:
-        before = [m.span() for m in _WORD.finditer(text, max(0, start - 40 * reach), start)][-reach:]
-        after = [m.span() for m in _WORD.finditer(text, end, end + 40 * reach)][:reach]
+    """The words beside each value (not those that hold a value), with its kind and a number for the surroundings."""
+    for kind, start, end in spans:
+        before = _words_before(text, start, reach)
+        after = [m.span() for m in islice(_WORD.finditer(text, end), reach)]
         words = [(a, b) for a, b in before + after if any(c.isalpha() for c in text[a:b])
                  and not any(a < e and s < b for _, s, e in spans)]
         surroundings = _number(" ".join(text[a:b] for a, b in words))
         for a, b in words:
             data = np.frombuffer(text[a:b].encode(), np.uint8)
             term = word_hashes(data, np.array([0, len(data)]))[0].view(np.int64)
-            yield {"value": _number(text[start:end]), "surroundings": surroundings, "term": int(term[0]), "a": a, "b": b}
+            yield {"kind": KINDS.index(kind), "surroundings": surroundings, "term": int(term[0]), "a": a, "b": b}
 
 
 def _scan(reach: int):
-    near = pa.list_(pa.struct([("value", pa.int64()), ("surroundings", pa.int64()), ("term", pa.int64()),
+    near = pa.list_(pa.struct([("kind", pa.int32()), ("surroundings", pa.int64()), ("term", pa.int64()),
                                ("a", pa.int32()), ("b", pa.int32())]))
     span = pa.list_(pa.struct([("kind", pa.int32()), ("a", pa.int32()), ("b", pa.int32())]))
 
@@ -126,27 +138,27 @@ def _documents_with(terms: DataFrame, docs: DataFrame) -> DataFrame:
         .join(terms, "term")
 
 
-def personal_data(docs: DataFrame, *, reach: int = 4, surroundings: int = 3, disclosure: float = 0.5) -> DataFrame:
+def personal_data(docs: DataFrame, *, reach: int = 4, disclosure: float = 0.5) -> DataFrame:
     """Where each document (``doc_id``, ``text``) holds personal data: one row per input row.
 
     Returns ``doc_id, text_key, spans``: ``spans`` lists ``kind, a, b`` (code points, end exclusive) by
     kind (``KINDS``, then ``term``) and place. A ``term`` is one of the ``reach`` words on either side of a
-    value that discloses it (see the module). NULL and empty texts have no spans; rows with equal or NULL
+    value that discloses its kind (see the module). NULL and empty texts have no spans; rows with equal or NULL
     ids are handled one by one; further columns are ignored.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
     found = cut_lineage(rows.mapInArrow(_scan(reach), "doc_id long, row long, "
                                         "spans array<struct<kind:int,a:int,b:int>>, "
-                                        "near array<struct<value:long,surroundings:long,term:long,a:int,b:int>>"))
+                                        "near array<struct<kind:int,surroundings:long,term:long,a:int,b:int>>"))
     near = found.filter("size(near) > 0").select("doc_id", "row", F.inline("near"))
-    pairs = near.groupBy("value", "term", "surroundings").agg(F.count_distinct("doc_id", "row").alias("n")) \
-        .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("_different")) \
-        .filter(F.col("_different") >= surroundings)
-    pairs = cut_lineage(pairs)
+    different = F.col("different") / (F.col("different") + 1)
+    pairs = cut_lineage(near.groupBy("kind", "term").agg(
+        F.count_distinct(F.xxhash64("doc_id", "row")).alias("together"), F.count_distinct("surroundings").alias("different"))
+        .filter(different > disclosure))
     counts = _documents_with(pairs.select("term").distinct(), docs)
-    revealing = pairs.join(counts, "term").filter(F.col("together") >= disclosure * F.col("documents")) \
-        .select("value", "term")
-    terms = near.join(revealing, ["value", "term"]) \
+    revealing = pairs.join(counts, "term").filter(F.col("together") / F.col("documents") * different > disclosure) \
+        .select("kind", "term")
+    terms = near.join(revealing, ["kind", "term"]) \
         .groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.sort_array(F.collect_set(F.struct(
             F.lit(len(KINDS)).alias("kind"), "a", "b"))).alias("terms"))
     names = F.array(*map(F.lit, (*KINDS, REVEALING)))

@@ -210,6 +210,16 @@ def test_personal_data_and_what_reveals_it(spark):
     assert clean[0] == "b ask  on <phone> bb" and clean[9] is None and clean[11] == "on ask"
 
 
+def test_names_beside_numbers_that_occur_once(spark):
+    # Invented people and numbers; the second name is longer than any usual word.
+    long = "Trillian" * 40
+    rows = [(i, f"{a} on {name} +1 (456) 555-21{i}6 {a}{a} on") for i, (a, name) in enumerate(
+        [("b", "Zaphod"), ("c", "Zaphod"), ("d", long), ("f", long)])]
+    docs = spark.createDataFrame(rows + [(i, "on") for i in range(20, 30)], "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in without_personal_data(docs).collect()}
+    assert [clean[i] for i in range(4)] == [f"{a} on  <phone> {a}{a} on" for a in "bcdf"]
+
+
 def test_secrets(spark):
     # Random strings made up for this test.
     rng = random.Random(3)
