@@ -1,10 +1,11 @@
 """Find benchmark passages in documents by latent semantic retrieval, also when they are reworded.
 
-The rarest words of each benchmark item form the vocabulary. Document passages that share several of them
-become TF-IDF vectors; a randomised range finder, summed over executors, gives the space in which these
+The rarest words of each benchmark item, or of each passage of a long one, form the vocabulary.
+Document passages that share several of them become TF-IDF vectors; a randomised range finder, summed over executors, gives the space in which these
 passages vary most. Passages near an item in that space are candidates (a rotation inside the space, which
 is all that the last step of the decomposition adds, does not change a cosine). A candidate is a leak when
 the longest common subsequence of words covers most of the item, or half of it and the item's answer.
+Items of a few words are no more than a phrase: they are leaks where they stand word for word.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martkit.llm.words import WordList, chunks, word_hashes
+from martkit.llm.words import WordList, chunks, mixed, word_hashes
 from martkit.session import cut_lineage
 
 PASSAGE, STRIDE = 64, 32
 RARE_WORDS, SHARED_WORDS, ANSWER_WORDS = 8, 3, 5
+PHRASE = 8
 
 
 def _document_counts(lookup: WordList):
@@ -67,6 +69,40 @@ def _passages(lookup: WordList, margin: int):
     return run
 
 
+def _run_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
+    """One number for each run of ``words`` words."""
+    runs = np.zeros(max(len(hashes) - words + 1, 0), np.uint64)
+    for k in range(words):
+        runs = mixed(runs + hashes[k:k + len(runs)])
+    return runs
+
+
+def _phrases(asked: list[tuple], kind: pa.DataType, names: list[str]):
+    """Texts that hold a short item word for word."""
+    by_length: dict[int, dict[int, list]] = {}
+    for name, h in asked:
+        by_length.setdefault(len(h), {}).setdefault(int(_run_hashes(h, len(h))[0]), []).append(name)
+    lists = {n: WordList(np.array(list(runs), np.uint64)) for n, runs in by_length.items()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, bounds in chunks(batch):
+                hashes, rows = word_hashes(data, bounds)
+                hits = set()
+                for n, listed in lists.items():
+                    at, which = listed.find(_run_hashes(hashes, n))
+                    owner = np.searchsorted(rows, at, "right") - 1
+                    whole = at + n <= rows[owner + 1]
+                    hits.update((i, name) for i, w in set(zip(owner[whole].tolist(), which[whole].tolist()))
+                                for name in by_length[n][int(listed.words[w])])
+                if hits:
+                    owner, found = zip(*hits)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(owner)), pa.array(found, kind), pa.array([1.0] * len(hits)),
+                         pa.array([1.0] * len(hits)), pa.array([True] * len(hits))], names)
+    return run
+
+
 def _vectors(lists: list, weight: np.ndarray) -> np.ndarray:
     out = np.zeros((len(lists), len(weight)))
     for row, words in zip(out, lists):
@@ -89,8 +125,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, *, rank: int = 256, i
 
     ``benchmark`` has ``item_id`` and ``text``; its last five words count as the answer. ``covered`` is the
     share of the item's words that the document has in order. The documents are read twice for every
-    ``items_per_pass`` items, which bounds what a task holds. Items with fewer than eight words can't be
-    told from chance and are left out, as are NULL texts; documents with a NULL id are reported as NULL.
+    ``items_per_pass`` items, which bounds what a task holds. Items with fewer than eight words must occur
+    word for word. Items without words are left out; documents with a NULL id are reported as NULL.
     Repeated rows give one row. Further columns are ignored.
     """
     texts = docs.select("doc_id", "text")
@@ -108,14 +144,20 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, *, rank: int = 256, i
 
 def _search(texts: DataFrame, items: pa.RecordBatch, rank: int, near: float, covered: float, with_answer: float,
             schema) -> DataFrame:
-    asked = [(name, h) for part, data, bounds in chunks(items) for name, h in zip(
-        part.column(0).to_pylist(), np.split(*(lambda h, rows: (h, rows[1:-1]))(*word_hashes(data, bounds)))) if len(h) >= 8]
+    every = [(name, h) for part, data, bounds in chunks(items) for name, h in zip(
+        part.column(0).to_pylist(), np.split(*(lambda h, rows: (h, rows[1:-1]))(*word_hashes(data, bounds)))) if len(h)]
+    asked, short = [x for x in every if len(x[1]) >= PHRASE], [x for x in every if len(x[1]) < PHRASE]
+    phrases = texts.mapInArrow(_phrases(short, items.schema.field(0).type, schema.names), schema) if short else None
+    if not asked:
+        return phrases if short else texts.sparkSession.createDataFrame([], schema)
+    # A passage of a document holds at least half the rare words of any copied piece of its own length.
+    pieces = [(j, piece) for j, (_, h) in enumerate(asked) for piece in np.array_split(h, -(-len(h) // PASSAGE))]
     lookup = WordList(np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for _, h in asked)])))
     counted = {r["word"]: r["n"] for r in texts.mapInArrow(_document_counts(lookup), "word long, n long")
                .groupBy("word").agg(F.sum("n").alias("n")).collect()}
     holds = np.array([counted.get(i, 0) for i in range(len(lookup.words))])
     rarest = []
-    for _, h in asked:
+    for _, h in pieces:
         own = np.unique(lookup.find(h)[1])
         rarest.append(own[np.argsort(holds[own], kind="stable")[:RARE_WORDS]])
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.int64), *rarest]))
@@ -161,19 +203,21 @@ def _search(texts: DataFrame, items: pa.RecordBatch, rank: int, near: float, cov
                 part = batch.slice(a, 1000)
                 cosine = unit(_vectors(part.column(1).to_pylist(), weight) @ space) @ targets.T
                 hits = []
-                for i, j in zip(*np.nonzero(cosine >= near)):
+                for i, piece in zip(*np.nonzero(cosine >= near)):
+                    j = pieces[piece][0]
                     item, text = asked[j][1], part.column(2)[int(i)].values.to_numpy().view(np.uint64)
                     share = _common(item, text) / len(item)
                     answer = _common(item[-ANSWER_WORDS:], text) == ANSWER_WORDS
                     if share >= covered or answer and share >= with_answer:
-                        hits.append((i, asked[j][0], cosine[i, j], share, answer))
+                        hits.append((i, asked[j][0], cosine[i, piece], share, answer))
                 if hits:
                     rows, names, *rest = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(pa.array(rows)), pa.array(names, items.schema.field(0).type), *map(pa.array, rest)],
                         schema.names)
 
-    return passages.mapInArrow(compare, schema)
+    found = passages.mapInArrow(compare, schema)
+    return found.union(phrases) if short else found
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

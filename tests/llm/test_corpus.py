@@ -241,3 +241,16 @@ def test_leaks(docs, spark, texts):
     got = {(r["doc_id"], r["item_id"]) for r in leaked_passages(docs, benchmark).collect()}
     assert got == {(where, 1), (where, 2)}
     assert without_leaks(docs, benchmark.filter("item_id = 3")).count() == docs.count()
+
+
+def test_long_and_short_items_leak(spark):
+    # Made-up prose in which an item's eight rarest words stand far apart.
+    rng = random.Random(8)
+    item = [f"w{rng.randrange(300)}" for _ in range(800)]
+    for k in range(8):
+        item[k * 100 + 50] = f"rare{k}"
+    common = " ".join(f"w{i}" for i in range(300))
+    docs = spark.createDataFrame([(1, "start " + " ".join(item) + " end"), (2, "say Blue moon  rising now"), (3, "blue moon"),
+                                  (4, "rising")] + [(i, common) for i in range(10, 30)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "blue moon rising"), (3, "")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in leaked_passages(docs, benchmark).collect()} == {(1, 1), (2, 2)}
