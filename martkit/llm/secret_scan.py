@@ -1,6 +1,7 @@
-"""Find secrets in documents: propose long opaque strings, drop false ones with a random forest.
+"""Find secrets in documents: propose opaque strings and assigned values, drop false ones with a random forest.
 
-Any long run of key characters is a candidate. What tells a key from an identifier, a number or a foreign
+Any long run of key characters is a candidate, and so is every value assigned to the name of a credential,
+whatever its length and characters. What tells a key from an identifier, a number or a foreign
 word is how it is written and where it stands: its length, how often neighbouring characters change class,
 how much of it common words cover, what its path says and which words precede it. A random forest learns
 this from labelled findings. Everything is DataFrame functions and Spark's own forest.
@@ -22,16 +23,19 @@ MIN_LENGTH = 16
 _KEY = rf"[A-Za-z0-9_/+-]{{{MIN_LENGTH},}}=*"
 #: Words that name a credential when it is assigned.
 CREDENTIAL = r"(?i)(password|passwd|pwd|secret|token|api_?-?key|access_?-?key|auth|credential|bearer)"
+_NAMED = CREDENTIAL + r"(s|[0-9]+|[_-][A-Za-z0-9_-]*)?[\"'`]?[\x20\x09]*[=:]+>?[\x20\x09]*"
+_ASSIGNED = _NAMED + r"""("[^"\n]+"|'[^'\n]+'|`[^`\n]+`|["'`]?[^\x20\x09-\x0D"'`]+)"""
 #: Formats that issuers reserve for keys.
 ISSUED = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-.+|AIza[A-Za-z0-9_-]{35}|sk_live_.+)$"
 FEATURES = ("length", "changes", "digits", "upper", "dictionary", "named", "assigned", "quoted", "sample_path")
 
 
 def secret_candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, path, text_key, secret, before, word`` for each long opaque string of each text.
+    """``doc_id, path, text_key, secret, before, word`` for each candidate in each text.
 
-    A candidate has at least 16 key characters with a digit or inner capitals; ``word`` is the text between
-    blanks that holds it and ``before`` the two words in front. NULL and short texts have none.
+    A long run has at least 16 key characters with a digit or inner capitals; ``word`` is the text between
+    blanks that holds it and ``before`` the two words in front. For other assigned values ``word`` is the
+    whole assignment and ``before`` is empty. NULL texts have none.
     """
     words = docs.filter(F.col("text").rlike(_KEY)).select(
         "doc_id", F.col("source").alias("path"), F.xxhash64("text").alias("text_key"), F.split("text", BLANKS).alias("_w"))
@@ -40,8 +44,14 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
         and s.word rlike '{_KEY}')""")
     held = words.select("doc_id", "path", "text_key", F.explode(places).alias("_s")) \
         .select("doc_id", "path", "text_key", "_s.word", "_s.before")
-    return held.withColumn("secret", F.explode(F.regexp_extract_all("word", F.lit(f"({_KEY})")))) \
+    runs = held.withColumn("secret", F.explode(F.regexp_extract_all("word", F.lit(f"({_KEY})")))) \
         .filter(F.col("secret").rlike("[0-9]|[a-z][A-Z]|[A-Z]{8}"))
+    value = F.regexp_replace(F.regexp_replace("word", "^" + _NAMED, ""), "^[\"'`]|[\"'`]$", "")
+    assigned = docs.filter(F.col("text").rlike(_ASSIGNED)).select(
+        "doc_id", F.col("source").alias("path"), F.xxhash64("text").alias("text_key"),
+        F.explode(F.regexp_extract_all("text", F.lit(_ASSIGNED), F.lit(0))).alias("word"), F.lit("").alias("before")) \
+        .withColumn("secret", value).filter((F.col("secret") != "") & ~F.col("secret").rlike(f"^{_KEY}$"))
+    return runs.unionByName(assigned)
 
 
 def _features(path: Column, before: Column, word: Column, secret: Column, dictionary: Sequence[str]) -> Column:
@@ -62,12 +72,12 @@ def label_findings(candidates: DataFrame) -> DataFrame:
     """``candidates`` with the ``label`` that rules can give for certain; the others are left out.
 
     1: an issuer's key format, or a value assigned to the name of a credential. 0: plain numbers and
-    strings that read as capitalised or hyphenated words.
+    strings that read as capitalised or hyphenated words, unless they are assigned in quotes.
     """
     label = F.when(F.col("secret").rlike(ISSUED), 1) \
         .when(F.concat_ws(" ", "before", "word").rlike(CREDENTIAL.replace("(?i)", "(?i)(^|[^a-z])") + r"[\"']?\s*[=:]")
               & F.col("secret").rlike("[0-9]"), 1) \
-        .when(F.col("secret").rlike("^[0-9_/+-]+=*$") | ~F.col("secret").rlike("[0-9]"), 0)
+        .when(F.col("secret").rlike("^[0-9_/+-]+=*$") | ~F.col("secret").rlike("[0-9]") & ~F.col("word").rlike("^" + _NAMED + "[\"'`]"), 0)
     return candidates.withColumn("label", label).filter("label is not null")
 
 
@@ -100,11 +110,14 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, *, accept:
 
 
 def without_secrets(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with every secret that ``find_secrets`` reports replaced by ``<secret>``; all rows stay."""
+    """``docs`` with every secret that ``find_secrets`` reports replaced by ``<secret>``; all rows stay.
+
+    Secrets shorter than a long run are replaced only where no letter or digit adjoins them."""
     found = find_secrets(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")) \
         .agg(F.expr("array_sort(collect_set(secret), (a, b) -> length(b) - length(a))").alias("_secrets"))
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    masked = F.expr("aggregate(_secrets, text, (t, s) -> replace(t, s, '<secret>'))")
+    masked = F.expr(rf"""aggregate(_secrets, text, (t, s) -> if(length(s) >= {MIN_LENGTH}, replace(t, s, '<secret>'),
+        regexp_replace(t, concat(r'(?<![A-Za-z0-9])\Q', replace(s, r'\E', r'\E\\E\Q'), r'\E(?![A-Za-z0-9])'), '<secret>')))""")
     return keyed.join(found, keyed["doc_id"].eqNullSafe(found["_id"]) & (keyed["_text_key"] == found["_key"]), "left") \
         .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)
 

@@ -231,6 +231,18 @@ def test_secrets(spark):
     assert clean[1] == 'see token = "<secret>" here' and clean[0] == rows[0][1] and len(clean) == 82
 
 
+def test_short_and_punctuated_passwords(spark):
+    # Passwords made up for this test.
+    rng = random.Random(6)
+    key = lambda n: "".join(rng.choice("abcdef0123456789") for _ in range(n))
+    rows = [(i, f'see password = "{key(9)}" here' if i % 2 else f"number {rng.randrange(10**17, 10**18)} here", "a") for i in range(80)]
+    rows += [(90, 'my password = "hunter2" not hunter22', "a"), (91, "db_password: P@ssw0rd!$x, ok", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["text"] for r in without_secrets(docs).collect()}
+    assert clean[90] == 'my password = "<secret>" not hunter22' and clean[91] == "db_password: <secret> ok"
+    assert all(clean[i] == rows[i][1] for i in range(0, 80, 2))
+
+
 def test_leaks(docs, spark, texts):
     where = max((i for i, t in enumerate(texts) if t), key=lambda i: len(texts[i]))
     long = texts[where].split()
