@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -49,6 +49,9 @@ def heavy_hitters(df: DataFrame, key: str, k: int = 2000) -> DataFrame:
         .filter(F.col("est_count") > 0)
 
 
-def top_items(df: DataFrame, key: str, top: int = 20, k: int = 2000) -> DataFrame:
-    """The ``top`` items by estimated count (the report's limit is the feature)."""
-    return heavy_hitters(df, key, k).orderBy(F.col("est_count").desc(), F.col("item")).limit(top)
+def top_items(df: DataFrame, key: str, top: int = 20, k: int = 2000, share: float = 0.01) -> DataFrame:
+    """Every item that may hold more than ``share`` of all rows, however many; filled up to ``top`` items with the next ones."""
+    rows = df.count()
+    place = F.row_number().over(Window.orderBy(F.col("est_count").desc(), "item"))  # over k items at most
+    return heavy_hitters(df, key, k).withColumn("place", place) \
+        .filter((F.col("place") <= top) | (F.col("est_count") > rows * share - rows / (k + 1))).drop("place")

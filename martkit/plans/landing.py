@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.text import clean_status
 from martkit.operators.checks import RESULT_COLUMNS
+from martkit.operators.dedup import latest_per_key
+from martkit.plans.feed import sales_fact
+from martkit.session import new_run_dir
+from martkit.sources.landing import parse_csv_lines
 from martkit.sources.tables import read_table
 
 
@@ -41,6 +46,57 @@ def row_count_checks(manifest: DataFrame, lines: DataFrame) -> DataFrame:
         .select(*RESULT_COLUMNS)
 
 
+def file_outcomes(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per expected file: which landed file stands for it, and whether that is ``loaded``, ``held back`` or ``missing``.
+
+    A re-sent file (``_v2`` before ``.csv``) with any line replaces the original. A file without a data line count that
+    matches the declared one is held back whole; without a declaration any count will do.
+    """
+    landed = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    resent = F.regexp_replace("file_name", r"\.csv$", "_v2.csv")
+    names = manifest.select("file_name", "business_date", "expected_rows", F.explode(F.array(F.lit(False), F.lit(True))).alias("resent")) \
+        .withColumn("name", F.when(F.col("resent"), resent).otherwise(F.col("file_name")))
+    arrived = names.join(landed.withColumnRenamed("file_name", "name"), "name", "left")
+    newest = arrived.groupBy("file_name", "business_date", "expected_rows").agg(
+        F.max(F.when(F.col("data_lines").isNotNull(), F.struct("resent", "name", "data_lines"))).alias("as"))
+    complete = F.col("expected_rows").isNull() | (F.col("expected_rows") == F.col("as.data_lines"))
+    return newest.select("file_name", "business_date", F.col("as.name").alias("loaded_name"), "expected_rows",
+                         F.col("as.data_lines").alias("data_lines"),
+                         F.when(F.col("as").isNull(), "missing").when(complete, "loaded").otherwise("held back").alias("outcome"))
+
+
+def load_landed_sales(manifest: DataFrame, lines: DataFrame, target: str) -> DataFrame:
+    """Bring the landed order files to the daily sales fact and return it.
+
+    Writes three tables below ``target``, each replaced as a whole: ``file_log`` (the outcome of every expected file),
+    ``quarantine`` (malformed lines of loaded files, with file name and line number) and ``sales_fact``, partitioned by
+    ``date_id``. Of lines that share a ``uniq_id``, the one from the latest business date counts, then that from the
+    greater file name and line number; lines without an id all count.
+    """
+    spark = manifest.sparkSession
+    lines = lines.dropDuplicates(["file_name", "line_no"])
+    file_outcomes(manifest, lines).write.mode("overwrite").parquet(f"{target}/file_log")
+    loaded = spark.read.parquet(f"{target}/file_log").filter("outcome = 'loaded'") \
+        .select(F.col("loaded_name").alias("file_name"), "business_date")
+    text = F.regexp_replace("line", "\r$", "").alias("line")
+    parsed = parse_csv_lines(lines.join(loaded.select("file_name"), "file_name", "left_semi").select("file_name", "line_no", text))
+    parsed.write.mode("overwrite").parquet(f"{target}/lines")
+    stored = spark.read.parquet(f"{target}/lines")
+    stored.filter("malformed").select("file_name", "line_no", "raw_line").write.mode("overwrite").parquet(f"{target}/quarantine")
+    rows = stored.filter("not malformed").drop("malformed", "raw_line").join(loaded, "file_name") \
+        .withColumnRenamed("date_time", "event_at").withColumn("status", clean_status("status", null_as="shipped"))
+    known = latest_per_key(rows.filter("uniq_id is not null"), ["uniq_id"], ["business_date", "file_name", "line_no"])
+    fact = sales_fact(known.unionByName(rows.filter("uniq_id is null")))
+    fact.hint("rebalance", "date_id").write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("date_id").parquet(f"{target}/sales_fact")
+    return spark.read.schema(fact.schema).parquet(f"{target}/sales_fact")
+
+
+def landed_sales_load_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    return load_landed_sales(read_table(spark, source_dir, "landing_files"), read_table(spark, source_dir, "landing_lines"),
+                             target or new_run_dir(spark, "landed_sales_load"))
+
+
 def landing_file_sensor_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return file_sensor(read_table(spark, source_dir, "landing_files"),
                        read_table(spark, source_dir, "landing_lines"))

@@ -184,24 +184,30 @@ def rfm_source_quality_job(spark: SparkSession, source_dir: str, results_path: s
     return stored
 
 
+# Blocking checks whose failing orders are set aside instead of stopping the mart.
+SET_ASIDE = {"orders_shopper_not_null", "orders_shopper_known"}
+
+
 def rfm_segments_mart_job(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                           mart_path: str | None = None, results_path: str | None = None) -> DataFrame:
-    """The RFM mart, built only when no blocking source check fails.
+    """The RFM mart, one row per shopper, replaced as a whole.
 
-    Logs the check outcomes first. When a blocking check fails nothing is
-    written and the mart stays as it was (an empty frame is returned when it
-    never existed). Otherwise the mart is replaced as a whole.
+    Logs the source checks first. Orders without a known shopper are stored
+    apart, and the mart is built from the others. When any other blocking check
+    fails nothing is written and the mart stays as it was (an empty frame is
+    returned when it never existed).
     """
     base = new_run_dir(spark, "rfm_segments_mart")
     mart_path = mart_path or f"{base}/mart"
     results = rfm_source_quality_job(spark, source_dir, results_path or f"{base}/check_results")
     shoppers, orders = _inputs(spark, source_dir)
-    if blocking_failures(results):
+    if set(blocking_failures(results)) - SET_ASIDE:
         mart = read_if_written(spark, mart_path)
         if mart is None:
             return spark.createDataFrame([], "shopper_id bigint, recency bigint, frequency bigint, "
                                              "monetary_value bigint, segment string")
         return mart
+    orders.join(shoppers.select("shopper_id"), "shopper_id", "left_anti").write.parquet(f"{base}/orders_set_aside")
     metrics = log_status_metrics(shoppers, orders, read_table(spark, source_dir, "order_status_log"), as_of)
     staged = f"{base}/staged-{uuid.uuid4().hex}"
     segments(all_scores(metrics)).write.parquet(staged)

@@ -47,4 +47,5 @@ latest AS (
 SELECT shopper_id, r_score AS recency, f_score AS frequency, m_score AS monetary_value,
        r_score::VARCHAR || f_score::VARCHAR || m_score::VARCHAR AS segment
 FROM scored
-WHERE NOT EXISTS (SELECT 1 FROM checks WHERE blocking AND observed <> 0)
+WHERE NOT EXISTS (SELECT 1 FROM checks WHERE blocking AND observed <> 0
+                  AND check_name NOT IN ('orders_shopper_not_null', 'orders_shopper_known'))

@@ -1,8 +1,15 @@
 """Landed CSV files: declared-schema parsing, malformed lines, and the arrival stream."""
 
+import csv
+import datetime as dt
 import os
+from collections import defaultdict
 
-from martkit.sources.landing import read_landed_csv
+import pytest
+from pyspark.sql import functions as F
+
+from martkit.plans.landing import landed_sales_load_job, load_landed_sales
+from martkit.sources.landing import TEXT_OPTIONS, numbered_lines, read_landed_csv, text_rows
 from martkit.streaming.landing import load_landed_files, loaded_rows
 
 HEADER = "﻿uniq_id,date_time,city_id,city_name,customer_id,first_name,last_name,item_id,item_name,quantity,payment_amount,status"
@@ -52,3 +59,87 @@ def test_stream_loads_each_file_once(spark, workdir):
     quarantined = spark.read.parquet(f"{target}/quarantine").collect()
     assert [(r["file_name"], r["line_no"]) for r in quarantined] == [("a.csv", 3)]
     assert spark.read.parquet(f"{target}/check_log").select("batch_id").distinct().count() == 2
+
+
+def test_one_large_file_is_read_by_several_tasks_with_exact_line_numbers(spark, workdir):
+    lines = [f"made-up line {i} " + "x" * (i % 50) + "\r" * (i % 2) for i in range(1, 30_001)]
+    for name, held in (("big file.csv", lines), ("small.csv", ["", "one", ""]), ("none.csv", [])):
+        write(workdir, name, held)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "65536")
+    try:
+        rows = text_rows(spark.read.options(**TEXT_OPTIONS).text(workdir))
+        assert rows.filter("path like '%big%'").select("split").distinct().count() > 5
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in numbered_lines(rows).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == {("big file.csv", i): line.rstrip("\r") for i, line in enumerate(lines, 1)} | {
+        ("small.csv", 1): "", ("small.csv", 2): "one", ("small.csv", 3): ""}
+
+
+def expected_sales(manifest, lines):
+    """The daily sales by plain dictionaries and Python's own CSV reader."""
+    held = defaultdict(dict)
+    for r in lines:
+        held[r["file_name"]][r["line_no"]] = r["line"].rstrip("\r")
+    best, rest, log = {}, [], {}
+    for m in manifest:
+        name = m["file_name"].replace(".csv", "_v2.csv")
+        name = name if held.get(name) else m["file_name"]
+        data = {n: text for n, text in held.get(name, {}).items() if n > 1}
+        log[m["file_name"]] = ("missing" if name not in held else
+                               "loaded" if m["expected_rows"] in (None, len(data)) else "held back")
+        for n, text in data.items() if log[m["file_name"]] == "loaded" else ():
+            row = next(csv.reader([text]), [])
+            try:
+                if len(row) != 12 or text.count('"') % 2:
+                    continue
+                at = dt.datetime.strptime(row[1], "%Y-%m-%d %H:%M:%S") if row[1] else None
+                city, customer, item, quantity = (int(row[i]) if row[i] else None for i in (2, 4, 7, 9))
+                amount = float(row[10]) if row[10] else None
+            except ValueError:
+                continue
+            sign = -1 if row[11].strip().lower() == "refunded" else 1
+            sale = ((m["business_date"], name, n), (at, item, customer, city, sign, quantity, amount))
+            if not row[0]:
+                rest.append(sale)
+            else:
+                best[row[0]] = max(sale, best.get(row[0], sale), key=lambda s: s[0])
+    fact = defaultdict(lambda: [None, None])
+    for _, (at, item, customer, city, sign, *values) in [*best.values(), *rest]:
+        if at and customer is not None:
+            sums = fact[at.date(), item, customer, city]
+            for i, v in enumerate(values):
+                if v is not None:
+                    sums[i] = (sums[i] or 0) + sign * v
+    return log, {k: (q, a if a is None else round(a, 4)) for k, (q, a) in fact.items()}
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1", "odd"])
+def test_landed_sales_match_dictionaries(spark, data_dir, workdir, size):
+    source = f"{data_dir}/{size}"
+    manifest, lines = (spark.read.parquet(f"{source}/{t}.parquet").collect() for t in ("landing_files", "landing_lines"))
+    log, fact = expected_sales(manifest, lines)
+    for _ in range(2):
+        rows = landed_sales_load_job(spark, source, workdir).collect()
+        got = {tuple(r[c] for c in ("date_id", "item_id", "customer_id", "city_id")):
+               (r["quantity"], None if r["payment_amount"] is None else round(r["payment_amount"], 4)) for r in rows}
+        assert len(got) == len(rows) and got == fact
+    assert {r["file_name"]: r["outcome"] for r in spark.read.parquet(f"{workdir}/file_log").collect()} == log
+
+
+def test_resent_and_incomplete_files(spark, workdir):
+    """Made-up drops: a complete re-send replaces a file, a short one is held back, one never came."""
+    line = lambda i, quantity: f"{i},2024-09-22 10:00:00,1,Town,7,A,B,5,mug,{quantity},10.5,shipped"
+    manifest = spark.createDataFrame([("a.csv", 1), ("b.csv", 2), ("c.csv", None), ("d.csv", 1)], "file_name string, expected_rows long") \
+        .withColumn("business_date", F.to_date(F.lit("2024-09-22")))
+    files = {"a.csv": [line("x", 1), line("y", 1)], "a_v2.csv": [line("x", 2) + "\r"], "b.csv": [line("z", 50)],
+             "c.csv": [line("x", 3), line("", 10), line("", 10), "broken,line"]}
+    lines = spark.createDataFrame([(name, n, text) for name, texts in files.items() for n, text in enumerate([HEADER, *texts], 1)],
+                                  "file_name string, line_no int, line string")
+    fact = load_landed_sales(manifest, lines, workdir)
+    assert [tuple(r)[1:] for r in fact.select("date_id", "item_id", "customer_id", "city_id", "quantity", "payment_amount").collect()] == [(5, 7, 1, 23, 31.5)]
+    outcomes = {r["file_name"]: (r["outcome"], r["loaded_name"]) for r in spark.read.parquet(f"{workdir}/file_log").collect()}
+    assert outcomes == {"a.csv": ("loaded", "a_v2.csv"), "b.csv": ("held back", "b.csv"), "c.csv": ("loaded", "c.csv"), "d.csv": ("missing", None)}
+    assert [tuple(r) for r in spark.read.parquet(f"{workdir}/quarantine").collect()] == [("c.csv", 5, "broken,line")]

@@ -73,5 +73,12 @@ def test_heavy_hitters_never_overcount(spark, partitions):
     for item, count in exact.items():
         if count > n / (k + 1):
             assert item in est
-    top = [r["item"] for r in top_items(df, "item_id", top=3, k=k).collect()]
+    top = [r["item"] for r in top_items(df, "item_id", top=3, k=k, share=0.5).collect()]
     assert top == [1, 2, 3]
+
+
+def test_every_frequent_item_is_listed(spark):
+    """30 items with 3.3% of the rows each: all are listed, though the report usually ends after 20."""
+    df = spark.range(3000).select((F.col("id") % 30).alias("item_id"))
+    assert top_items(df, "item_id").count() == 30
+    assert top_items(spark.range(1500).withColumnRenamed("id", "item_id"), "item_id").count() == 20

@@ -36,15 +36,33 @@ def test_fewer_shoppers_than_buckets(spark):
     assert [r["r_score"] for r in scored] == [1, 2]
 
 
-def test_mart_is_not_built_when_a_blocking_check_fails(spark, data_dir, workdir):
-    mart = rfm.rfm_segments_mart_job(spark, f"{data_dir}/odd", mart_path=f"{workdir}/mart",
-                                     results_path=f"{workdir}/results")
+def write_shop(spark, folder, orders):
+    """A made-up shop with shoppers 1 to 3; all its orders are closed."""
+    spark.createDataFrame([(1,), (2,), (3,)], "shopper_id long").write.parquet(f"{folder}/shoppers.parquet")
+    spark.createDataFrame(orders, "order_id long, shopper_id long, amount string").select(
+        "order_id", "shopper_id", F.lit("2025-01-01").cast("timestamp_ntz").alias("order_ts"), F.lit("Paid").alias("status"),
+        *[F.col("amount").cast("decimal(18,2)").alias(c) for c in ("cost", "payment")],
+        F.lit(0).cast("decimal(18,2)").alias("bonus_payment")).write.parquet(f"{folder}/shop_orders.parquet")
+    spark.createDataFrame([(i, i, "Closed") for i in range(1, 5)], "log_id long, order_id long, status string") \
+        .withColumn("changed_at", F.lit("2025-01-02").cast("timestamp_ntz")).write.parquet(f"{folder}/order_status_log.parquet")
+
+
+def test_mart_is_not_built_when_a_blocking_check_fails(spark, workdir):
+    write_shop(spark, workdir, [(1, 1, "10.00"), (1, 2, "20.00")])
+    mart = rfm.rfm_segments_mart_job(spark, workdir, results_path=f"{workdir}/results")
     assert mart.count() == 0
-    results = spark.read.parquet(f"{workdir}/results")
-    assert results.filter("blocking and not passed").count() > 0
+    results = spark.read.parquet(f"{workdir}/results").filter("blocking and not passed")
+    assert [r["check_name"] for r in results.collect()] == ["orders_id_unique"]
 
 
 def test_mart_rebuild_gives_same_table(spark, data_dir, workdir):
     first = rfm.rfm_segments_mart_job(spark, f"{data_dir}/sf0.001", mart_path=f"{workdir}/mart").collect()
     second = rfm.rfm_segments_mart_job(spark, f"{data_dir}/sf0.001", mart_path=f"{workdir}/mart").collect()
     assert len(first) > 0 and sorted(first) == sorted(second)
+
+
+def test_orders_without_a_known_shopper_are_set_aside(spark, workdir):
+    """Shopper 2 spends most; orders of nobody and of an unknown shopper change nothing."""
+    write_shop(spark, workdir, [(1, 1, "10.00"), (2, 2, "90.00"), (3, None, "500.00"), (4, 99, "700.00")])
+    mart = rfm.rfm_segments_mart_job(spark, workdir)
+    assert sorted(map(tuple, mart.collect())) == [(1, 2, 2, 2, "222"), (2, 3, 3, 3, "333"), (3, 1, 1, 1, "111")]
