@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,9 +39,11 @@ def null_count(columns: Sequence[str]) -> Column:
     return sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
 
 
-def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows per key under ``order`` (planned as a window group limit)."""
-    from pyspark.sql import Window
+def top_n_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, place: str = "place") -> DataFrame:
+    """The first ``n`` rows per key under ``order``, numbered from 1 in ``place`` (long).
 
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
+    Every task cuts its share of a key to ``n`` rows before the shuffle (Spark plans a window group limit), so a hot
+    key sends ``n`` rows per task at most.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(place, number).filter(F.col(place) <= n).withColumn(place, F.col(place).cast("long"))

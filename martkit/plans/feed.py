@@ -17,13 +17,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.functions.text import clean_status, strip_ws
 from martkit.operators import checks as C
-from martkit.operators.dedup import latest_per_key, null_count
+from martkit.operators.dedup import latest_per_key, null_count, top_n_per_key
 from martkit.session import new_run_dir
 from martkit.sources import sinks
 from martkit.sources.tables import read_table
@@ -155,8 +155,6 @@ def dimension(current: DataFrame, which: str) -> DataFrame:
 
 def redelivery_report(feed: DataFrame) -> DataFrame:
     """Per report: rows, distinct ids, repeats within it, ids seen before and changed copies."""
-    from pyspark.sql import Window
-
     content = F.struct(*[c for c in FEED_COLUMNS if c not in ("uniq_id", "report_date")])
     per_id = Window.partitionBy("uniq_id")
     per_copy = Window.partitionBy("uniq_id", "_content")
@@ -359,8 +357,6 @@ class FeedGate:
                 .withColumn("report_date", F.lit(report_dates[0]))
         else:
             results = gate_results(staged, goods, by_report=True)
-        from pyspark.sql import Window
-
         blocked = F.max((F.col("blocking") & ~F.col("passed")).cast("int")).over(Window.partitionBy("report_date"))
         logged = sinks.stage(results.withColumn("published", blocked == 0).withColumn("run_id", F.lit(run_id)))
         passing = logged.filter("published").select("report_date").distinct()
@@ -386,16 +382,28 @@ class FeedWarehouse:
     upserts the three dimensions. Loading reports one by one, in any order,
     or twice, gives the same tables as ``load_all``.
 
+    History is found by two stored structures instead of being read. ``id_days``
+    lists the event days on which an id was ever current, in buckets of ids, so a
+    report looks up its own ids only. A dimension keeps the latest ``KEPT_ROWS``
+    rows of each key, in buckets of keys: when a later report replaces the row
+    that a value came from, the next one is at hand.
+
     Before the first table changes, a load stores its new current rows and the
     copies they replace, and notes itself as ready in ``load_log``. The next
     load first finishes one that was stopped after that point.
     """
 
+    KEPT_ROWS = 8
+
     OUTPUTS = ("staging", "sales_fact", "retention", "customer_dim", "item_dim", "city_dim")
 
-    def __init__(self, spark: SparkSession, root: str, outputs: tuple[str, ...] = OUTPUTS):
-        """``outputs`` names the tables to maintain besides the current rows (default: all)."""
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, outputs: tuple[str, ...] = OUTPUTS, buckets: int = 16):
+        """``outputs`` names the tables to maintain besides the current rows (default: all).
+
+        ``buckets`` is the number of partitions of ``id_days`` and of each dimension. It must stay the same for
+        one ``root``; choose it so that a bucket of the whole history fits a few tasks.
+        """
+        self.spark, self.root, self.buckets = spark, root, buckets
         self.outputs = set(outputs)
         tag = uuid.uuid4().hex[:12]
         self.t = {k: f"feed_{k}_{tag}" for k in ("current",) + self.OUTPUTS}
@@ -420,8 +428,8 @@ class FeedWarehouse:
                                   + [ret.schema["week_start"]])
         sinks.create_table(s, self.t["retention"], ret_schema, f"{self.root}/retention", ["week_start"])
         for which in DIMENSIONS:
-            cand = dimension_candidates(sample_current, which)
-            sinks.create_table(s, self.t[f"{which}_dim"], cand.schema, f"{self.root}/{which}_dim")
+            rows = self._latest_rows(dimension_candidates(sample_current, which), which)
+            sinks.create_table(s, self.t[f"{which}_dim"], rows.schema, f"{self.root}/{which}_dim", ["bucket"])
         self._created = True
 
     @staticmethod
@@ -447,7 +455,7 @@ class FeedWarehouse:
 
     def dimension(self, which: str) -> DataFrame:
         key, values = DIMENSIONS[which]
-        return self.spark.table(self.t[f"{which}_dim"]).select(key, *values)
+        return self.spark.table(self.t[f"{which}_dim"]).filter("_place = 1").select(key, *values)
 
     # -- loads
     def load_all(self, feed: DataFrame) -> None:
@@ -460,6 +468,7 @@ class FeedWarehouse:
             sinks.replace_partitions(s, self.t["staging"], per_report, "report_date", reads_target=False)
         sinks.replace_partitions(s, self.t["current"], self._with_day(current_rows(feed)), "event_day",
                                  reads_target=False)
+        self._write_id_days(s.table(self.t["current"]), "overwrite")
         cur = self.current()
         if "sales_fact" in self.outputs:
             sinks.replace_partitions(s, self.t["sales_fact"], sales_fact(cur), "date_id", reads_target=False)
@@ -473,8 +482,26 @@ class FeedWarehouse:
             self._note(load, "done")
 
     def _rebuild_dimension(self, which: str) -> None:
-        sinks.replace_table(self.spark, self.t[f"{which}_dim"],
-                            latest_dimension(dimension_candidates(self.current(), which), which))
+        rows = self._latest_rows(dimension_candidates(self.current(), which), which)
+        sinks.replace_partitions(self.spark, self.t[f"{which}_dim"], rows, "bucket",
+                                 touched=sinks.distinct_values(self.spark.table(self.t[f"{which}_dim"]), "bucket"),
+                                 reads_target=False)
+
+    def _bucket(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
+
+    def _write_id_days(self, rows: DataFrame, mode: str) -> None:
+        rows.select("uniq_id", "event_day", self._bucket("uniq_id").alias("bucket")).hint("rebalance", "bucket") \
+            .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.root}/id_days")
+
+    def _known_days(self, ids: DataFrame) -> DataFrame:
+        """``uniq_id, event_day``: the days on which ``ids`` were ever current, from the buckets of these ids only."""
+        ids = ids.select("uniq_id", self._bucket("uniq_id").alias("bucket"))
+        stored = sinks.read_if_written(self.spark, f"{self.root}/id_days", "uniq_id string, event_day date, bucket int")
+        if stored is None:
+            return self.spark.createDataFrame([], "uniq_id string, event_day date")
+        return stored.filter(sinks.partition_filter("bucket", sinks.distinct_values(ids, "bucket"))) \
+            .join(ids, ["bucket", "uniq_id"], "left_semi").select("uniq_id", "event_day").distinct()
 
     def _note(self, load: str, state: str) -> None:
         self.spark.range(0, 1, 1, 1).select(F.lit(load).alias("load"), F.lit(state).alias("state")) \
@@ -504,9 +531,8 @@ class FeedWarehouse:
         batch = batch.select(*FEED_COLUMNS)
         ids = batch.select("uniq_id")
         current = s.table(self.t["current"])
-        # Older copies: only ids are read from the whole history, full rows from the days that hold copies.
-        old_days = sinks.distinct_values(current.select("uniq_id", "event_day").join(ids, "uniq_id", "left_semi"),
-                                         "event_day")
+        known = sinks.stage(self._known_days(ids))
+        old_days = sinks.distinct_values(known, "event_day")
         load = uuid.uuid4().hex
         folder = f"{self.root}/loads/{load}"
         old = sinks.stage(current.filter(sinks.partition_filter("event_day", old_days))
@@ -515,6 +541,8 @@ class FeedWarehouse:
         days = sinks.distinct_values(self._with_day(old.unionByName(winners)), "event_day")
         kept = current.filter(sinks.partition_filter("event_day", days)).join(ids, "uniq_id", "left_anti")
         sinks.stage(kept.unionByName(self._with_day(winners)), f"{folder}/current")
+        # Written before the rows themselves: a day too many in the list only costs a look.
+        self._write_id_days(self._with_day(winners).join(known, ["uniq_id", "event_day"], "left_anti"), "append")
         self._note(load, "ready")
         self._publish(load)
 
@@ -550,21 +578,41 @@ class FeedWarehouse:
                     self._upsert_dimension(which, old, winners, winners.select("uniq_id"))
         self._note(load, "done")
 
+    def _latest_rows(self, candidates: DataFrame, which: str) -> DataFrame:
+        """The latest ``KEPT_ROWS`` candidates of each key, numbered by ``_place``.
+
+        ``_floor`` is the place in time below which a key may have rows that are not kept (NULL: all are kept).
+        """
+        key, values = DIMENSIONS[which]
+        order = [f"_{c}" for c in LATEST_ORDER]
+        if "_floor" not in candidates.columns:
+            candidates = candidates.withColumn("_floor", F.when(F.lit(False), F.struct(*order)))
+        best = top_n_per_key(candidates.drop("_place"), [key], [F.col(c).desc_nulls_last() for c in order],
+                             self.KEPT_ROWS, place="_place")
+        last = F.max(F.when(F.col("_place") == self.KEPT_ROWS, F.struct(*order))).over(Window.partitionBy(key))
+        return best.withColumn("_floor", F.coalesce(last, "_floor")) \
+            .select(key, *values, *order, "_place", "_floor", self._bucket(key).alias("bucket"))
+
     def _upsert_dimension(self, which: str, old: DataFrame, winners: DataFrame, ids: DataFrame) -> None:
-        """Insert new keys and update touched ones; keys whose latest row was replaced are recomputed."""
-        s = self.spark
+        """Insert new keys and update touched ones, rewriting only the buckets that hold them."""
         key, _ = DIMENSIONS[which]
-        table = s.table(self.t[f"{which}_dim"])
-        touched = old.select(key).unionByName(winners.select(key)).filter(F.col(key).isNotNull()).distinct()
-        current_touched = table.join(touched, key, "left_semi")
-        replaced = current_touched.join(ids.withColumnRenamed("uniq_id", "_uniq_id"), "_uniq_id", "left_semi") \
-            .select(key)
-        recompute = dimension_candidates(self.current().join(replaced, key, "left_semi"), which)
-        candidates = current_touched.join(replaced, key, "left_anti") \
-            .unionByName(dimension_candidates(winners, which).join(replaced, key, "left_anti")) \
-            .unionByName(recompute)
-        updated = latest_dimension(candidates, which)
-        sinks.replace_table(s, self.t[f"{which}_dim"], table.join(touched, key, "left_anti").unionByName(updated))
+        order = [f"_{c}" for c in LATEST_ORDER]
+        touched = sinks.stage(old.select(key).unionByName(winners.select(key)).filter(F.col(key).isNotNull()).distinct())
+        buckets = sinks.distinct_values(touched.select(self._bucket(key).alias("bucket")), "bucket")
+        table = self.spark.table(self.t[f"{which}_dim"]).filter(sinks.partition_filter("bucket", buckets))
+        stored = table.join(touched, key, "left_semi").drop("bucket")
+        floors = stored.groupBy(key).agg(F.max("_floor").alias("_floor"))
+        fresh = dimension_candidates(winners, which).join(floors, key, "left") \
+            .filter(F.col("_floor").isNull() | (F.struct(*order) >= F.col("_floor")))
+        left = stored.drop("_place").join(ids.withColumnRenamed("uniq_id", "_uniq_id"), "_uniq_id", "left_anti")
+        updated = sinks.stage(self._latest_rows(left.unionByName(fresh), which))
+        # Keys whose kept rows were all replaced by earlier ones: only their rows are looked up again.
+        spent = floors.filter("_floor is not null").select(key).join(updated, key, "left_anti")
+        if not spent.isEmpty():
+            again = dimension_candidates(self.current().join(spent, key, "left_semi"), which)
+            updated = updated.unionByName(self._latest_rows(again, which))
+        sinks.replace_partitions(self.spark, self.t[f"{which}_dim"], table.join(touched, key, "left_anti").unionByName(updated),
+                                 "bucket", touched=buckets)
 
 
 # ---------------------------------------------------------------- jobs

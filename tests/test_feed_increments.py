@@ -56,7 +56,9 @@ def test_load_all_equals_rebuild(spark, raw, workdir):
 
 
 @pytest.mark.parametrize("order", [[D1, D2, D3], [D3, D1, D2, D2], [D1, D1, D3, D2]])
-def test_one_by_one_equals_rebuild(spark, raw, workdir, order):
+@pytest.mark.parametrize("kept", [1, 8])
+def test_one_by_one_equals_rebuild(spark, raw, workdir, order, kept, monkeypatch):
+    monkeypatch.setattr(feed.FeedWarehouse, "KEPT_ROWS", kept)
     wh = feed.FeedWarehouse(spark, f"{workdir}/wh")
     for d in order:
         wh.load_report(raw, d)
@@ -103,6 +105,23 @@ def test_refresh_after_bulk_and_emptied_date(spark, raw, workdir):
     assert {r["uniq_id"]: r["status"] for r in staged}["u4"] == "refunded"
 
 
+def test_report_reads_only_its_own_ids_and_keys(spark, workdir):
+    """Made-up history of one day per id: a report of one id looks at one bucket, one day and one dimension bucket."""
+    day = lambda i: f"2024-01-{i % 28 + 1:02} 10:00:00"
+    raw = spark.createDataFrame([row(f"u{i}", D1, day(i), i, 10, 1, 1.0) for i in range(200)]
+                                + [row("u5", D2, day(6), 5, 10, 1, 2.0)], ORDER_FEED_SCHEMA)
+    wh = feed.FeedWarehouse(spark, workdir, ("sales_fact", "customer_dim"), buckets=4)
+    wh.load_all(raw.filter(F.col("report_date") == D1))
+    files = lambda table: {r[0] for r in spark.table(wh.t[table]).select("_metadata.file_path").distinct().collect()}
+    before = {t: files(t) for t in ("current", "customer_dim")}
+    assert {r["event_day"].day for r in wh._known_days(raw.filter(F.col("report_date") == D2)).collect()} == {6}
+    wh.load_report(raw, D2)
+    assert len(before["current"] - files("current")) == 2  # the day that it leaves and the day that it moves to
+    assert len(before["customer_dim"] - files("customer_dim")) == 1
+    assert sorted(wh.sales_fact().collect()) == sorted(feed.sales_fact(feed.current_rows(raw)).collect())
+    assert wh.dimension("customer").count() == 200
+
+
 def test_copy_rule(spark, raw):
     cur = {r["uniq_id"]: r for r in feed.current_rows(raw).collect()}
     assert cur["u2"]["payment_amount"] == 25.0
