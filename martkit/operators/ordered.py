@@ -202,3 +202,18 @@ def equal_count_scores(df: DataFrame, order: Sequence[Sort], buckets: int, score
     scanned = ordered_scan(df, [], order, total_rows=n, materialize=False, **scan_options)
     return scanned.withColumn(score_col, ntile_expr(F.col("_pos"), n, buckets)) \
         .drop("_pos", "_group_rows")
+
+
+def tie_shares(scanned: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
+    """Add ``share_below`` and ``share_at_most`` of ``value`` within its group, as ``percent_rank`` and ``cume_dist``.
+
+    ``scanned`` comes from ``ordered_scan`` over the same groups with ``value`` descending. Rows with equal values are
+    counted by an aggregate, so neither a large group nor a large tie is held by one task. ``share_below`` is the share
+    of the other rows that are smaller (0 in a group of one), ``share_at_most`` that of all rows that are not greater.
+    """
+    keys = [*group_cols, value]
+    ties = scanned.groupBy(*keys).agg(F.min("_pos").alias("_greater"), F.count(F.lit(1)).alias("_equal"))
+    joined = scanned.join(ties, [scanned[k].eqNullSafe(ties[k]) for k in keys]).drop(*[ties[k] for k in keys])
+    at_most = F.col("_group_rows") - F.col("_greater")
+    return joined.withColumn("share_below", F.coalesce(F.try_divide(at_most - F.col("_equal"), F.col("_group_rows") - 1), F.lit(0.0))) \
+        .withColumn("share_at_most", at_most / F.col("_group_rows")).drop("_greater", "_equal")

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["cities", "goods", "shoppers", "shop_orders", "order_status_log", "shipping_wide", "order_feed",
-          "activity_feed", "report_calls", "landing_files", "feed_increments", "landing_lines"]
+          "activity_feed", "report_calls", "landing_files", "feed_increments", "landing_lines", "shipping_archive"]
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
