@@ -34,6 +34,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _SKETCH_BITS = 23
+_FIRST_LOOK = 16
+_HELD_COUNTS = 1_000_000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -111,10 +113,17 @@ def _scan(reach: int):
     return run
 
 
+def _summed(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One count per name."""
+    names, at = np.unique(np.concatenate([n for n, _ in counts]), return_inverse=True)
+    return names, np.bincount(at, np.concatenate([c for _, c in counts]), len(names)).astype(np.int64)
+
+
 def _documents_with(terms: DataFrame, docs: DataFrame) -> DataFrame:
     """``term, documents``: how many documents hold each of ``terms``.
 
-    Words are first looked up in a fixed-size bit table of the terms, so only those that may count are shuffled.
+    Words are first looked up in a fixed-size bit table of the terms, and each task adds its counts up, so few rows are
+    shuffled.
     """
     bits = terms.select((F.pmod("term", F.lit(1 << _SKETCH_BITS))).alias("bit")).distinct() \
         .groupBy(F.shiftright("bit", 5).alias("word")) \
@@ -125,14 +134,23 @@ def _documents_with(terms: DataFrame, docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+        held, size = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
         for batch in batches:
             for _, data, bounds in chunks(batch):
                 hashes, rows = word_hashes(data, bounds)
                 hit = np.flatnonzero(wanted[(hashes & np.uint64((1 << _SKETCH_BITS) - 1)).astype(np.int64)])
                 owner = np.searchsorted(rows, hit, "right")
                 once = np.unique(np.stack([owner.astype(np.uint64), hashes[hit]]), axis=1)[1] if len(hit) else hashes[hit]
-                names, counts = np.unique(once, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], ["term", "n"])
+                held.append(np.unique(once, return_counts=True))
+                size += len(held[-1][0])
+                if size > _HELD_COUNTS:
+                    held = [_summed(held)]
+                    size = len(held[0][0])
+                    if 2 * size > _HELD_COUNTS:
+                        yield pa.RecordBatch.from_arrays([pa.array(held[0][0].view(np.int64)), pa.array(held[0][1])], ["term", "n"])
+                        held, size = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        names, counts = _summed(held)
+        yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], ["term", "n"])
 
     return docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("documents")) \
         .join(terms, "term")
@@ -155,7 +173,12 @@ def personal_data(docs: DataFrame, *, reach: int = 4, disclosure: float = 0.5) -
     pairs = cut_lineage(near.groupBy("kind", "term").agg(
         F.count_distinct(F.xxhash64("doc_id", "row")).alias("together"), F.count_distinct("surroundings").alias("different"))
         .filter(different > disclosure))
-    counts = _documents_with(pairs.select("term").distinct(), docs)
+    # A word can only pass if few enough documents hold it. Most words exceed that within a part of the documents
+    # already, and need not be counted in the rest.
+    terms = cut_lineage(pairs.groupBy("term").agg(F.max(F.col("together") * different / disclosure).alias("most")))
+    part = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(_FIRST_LOOK)) == 0)
+    common = _documents_with(terms, part).filter("documents >= most").select("term")
+    counts = _documents_with(cut_lineage(terms.join(common, "term", "left_anti")), docs)
     revealing = pairs.join(counts, "term").filter(F.col("together") / F.col("documents") * different > disclosure) \
         .select("kind", "term")
     terms = near.join(revealing, ["kind", "term"]) \
