@@ -110,10 +110,14 @@ def _search_shard(k: int, relax: float):
         unit = x[heads] / np.linalg.norm(x[heads], axis=1)[:, None]
         q_ids = queries["query_id"].to_numpy()
         q = np.stack(queries["embedding"].to_numpy()).astype(np.float64)
+        unit_q = q / np.linalg.norm(q, axis=1)[:, None]
         # One kind may be the query's own vector, and kinds may tie within rounding: look a few further.
-        found, _ = _Tree(unit).search(q / np.linalg.norm(q, axis=1)[:, None], min(k + 8, len(unit)), relax)
+        wide = min(k + 8, len(unit))
+        found, cosine = _Tree(unit).search(unit_q, wide, relax)
         out: list[tuple[int, int, float]] = []
-        for me, mine, kinds in zip(q_ids, q, found):
+        for me, mine, turned, kinds, near in zip(q_ids, q, unit_q, found, cosine):
+            if k < wide < len(unit) and near.min() >= (last := np.sort(near)[-k - 1] - _SLACK):
+                kinds = np.flatnonzero(unit @ turned >= last)  # all that were found tie, so there may be more of them
             rows = np.array([r for f in kinds if f >= 0 for r in members[kind[heads[f]]] if ids[r] != me], int)
             if len(rows):
                 score = (x[rows] * mine).sum(1) / (np.sqrt((x[rows] ** 2).sum(1)) * np.sqrt((mine ** 2).sum()))

@@ -198,6 +198,14 @@ def test_vector_search_matches_brute_force(spark):
         assert [got[q, k + 1] for k in range(5)] == np.lexsort((np.arange(900), -near))[:5].tolist()
 
 
+def test_more_ties_than_neighbours_go_to_the_smaller_ids(spark):
+    """40 vectors of one direction and different lengths, beside others that are farther away."""
+    rows = [(100 - i, [2.0 ** (i - 20), 2.0 ** (i - 20)]) for i in range(40)] + [(i, [1.0, float(i)]) for i in range(2, 40)]
+    vectors = spark.createDataFrame(rows + [(0, [1.0, 0.9])], "vec_id long, embedding array<double>")
+    got = nearest_vectors(vectors, vectors.filter("vec_id = 0")).collect()
+    assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"])] == [61, 62, 63, 64, 65]
+
+
 def test_personal_data_and_what_reveals_it(spark):
     # Invented people and numbers.
     rows = [(i, f"{a} ask Zaphod on +1 (456) 555-2186 {a}{a}") for i, a in enumerate("bcdf")]
