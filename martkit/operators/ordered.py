@@ -100,7 +100,11 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order: Sequence[Sort]
         groups = ranged.groupBy(*group_cols).agg(F.min("_range").alias("_low"), F.max("_range").alias("_high")) \
             .filter("_low < _high")
         split = ranged.join(F.broadcast(groups), [ranged[g].eqNullSafe(groups[g]) for g in group_cols], "left_semi")
-    edge = windowed(split).filter((F.col("_lpos") == 0) | (F.col("_lpos") >= F.col("_seg_rows") - 2))
+    if lag_cols or lead_cols or first_cols:
+        edge = windowed(split).filter((F.col("_lpos") == 0) | (F.col("_lpos") >= F.col("_seg_rows") - 2))
+    else:  # offsets need only counts and sums, so nothing is sorted for them
+        sums = [F.coalesce(F.sum(c), F.lit(0)).alias(f"_segsum_{c}") for c in sum_cols]
+        edge = split.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_seg_rows"), *sums).withColumn("_lpos", F.lit(0))
     edge_cols = group_cols + ["_range", "_lpos", "_seg_rows"] + \
         [f"_segsum_{c}" for c in sum_cols] + list(dict.fromkeys(list(lag_cols) + list(lead_cols) + list(first_cols)))
     edge_rows = edge.select(*edge_cols).collect()

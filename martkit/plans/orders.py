@@ -243,8 +243,8 @@ def monthly_city_revenue(spark: SparkSession, orders: DataFrame, shoppers: DataF
 
 
 def closed_orders_of_month(orders: DataFrame, month: dt.date) -> DataFrame:
-    start = F.lit(month.isoformat()).cast("date")
-    return orders.filter(is_closed() & (F.trunc(F.to_date("order_ts"), "month") == start)) \
+    start, end = (F.lit(d.isoformat()).cast("timestamp_ntz") for d in (month, (month + dt.timedelta(days=31)).replace(day=1)))
+    return orders.filter(is_closed() & (F.col("order_ts") >= start) & (F.col("order_ts") < end)) \
         .withColumn("status", F.lit("Closed")).select(*[f.name for f in SHOP_ORDERS_SCHEMA.fields])
 
 

@@ -138,9 +138,10 @@ def rfm_raw_metrics_job(spark: SparkSession, source_dir: str, as_of: dt.datetime
     return rfm_metrics(shoppers, closed_shop_orders(orders), as_of)
 
 
-def _scores_to_table(spark, source_dir, which, column, as_of, output):
+def _scores_to_table(spark, source_dir, which, column, as_of, output, from_log=False):
     shoppers, orders = _inputs(spark, source_dir)
-    metrics = rfm_metrics(shoppers, closed_shop_orders(orders), as_of)
+    metrics = log_status_metrics(shoppers, orders, read_table(spark, source_dir, "order_status_log"), as_of) \
+        if from_log else rfm_metrics(shoppers, closed_shop_orders(orders), as_of)
     scored = score(metrics.select("shopper_id", column), which)
     output = output or f"{new_run_dir(spark, 'rfm_scores')}/{column}"
     scored.write.mode("overwrite").parquet(output)
@@ -149,8 +150,8 @@ def _scores_to_table(spark, source_dir, which, column, as_of, output):
 
 def rfm_recency_scores_job(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
                            output: str | None = None) -> DataFrame:
-    """Recency scores, written as the recency table the mart reads."""
-    return _scores_to_table(spark, source_dir, "r", "recency_days", as_of, output)
+    """The mart's recency scores as a table of their own; order status comes from the status history."""
+    return _scores_to_table(spark, source_dir, "r", "recency_days", as_of, output, from_log=True)
 
 
 def rfm_frequency_scores_job(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
