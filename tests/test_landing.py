@@ -63,7 +63,7 @@ def test_stream_loads_each_file_once(spark, workdir):
 
 def test_one_large_file_is_read_by_several_tasks_with_exact_line_numbers(spark, workdir):
     lines = [f"made-up line {i} " + "x" * (i % 50) + "\r" * (i % 2) for i in range(1, 30_001)]
-    for name, held in (("big file.csv", lines), ("small.csv", ["", "one", ""]), ("none.csv", [])):
+    for name, held in (("big+1 file.csv", lines), ("small.csv", ["", "one", ""]), ("none.csv", [])):
         write(workdir, name, held)
     key = "spark.sql.files.maxPartitionBytes"
     before = spark.conf.get(key)
@@ -74,7 +74,7 @@ def test_one_large_file_is_read_by_several_tasks_with_exact_line_numbers(spark,
         got = {(r["file_name"], r["line_no"]): r["line"] for r in numbered_lines(rows).collect()}
     finally:
         spark.conf.set(key, before)
-    assert got == {("big file.csv", i): line.rstrip("\r") for i, line in enumerate(lines, 1)} | {
+    assert got == {("big+1 file.csv", i): line.rstrip("\r") for i, line in enumerate(lines, 1)} | {
         ("small.csv", 1): "", ("small.csv", 2): "one", ("small.csv", 3): ""}
 
 
