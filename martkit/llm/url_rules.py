@@ -60,7 +60,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, otherwise: str = "allow",
         "path", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("host"), "stack")
 
     order = Window.partitionBy("key", "sweep").orderBy("path", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    found = dealt.unionByName(copies).withColumn("stack", F.last("stack", ignorenulls=True).over(order)) \
+    # Both sides lie by key alone after the joins; a busy host's sweeps go to tasks of their own.
+    found = dealt.unionByName(copies).repartition("key", "sweep").withColumn("stack", F.last("stack", ignorenulls=True).over(order)) \
         .filter("kind = 1").withColumn("_in", F.expr("try_element_at(filter(stack, r -> startswith(path, r.path)), -1)")) \
         .filter("_in is not null").withColumn("_rule", F.concat("key", "_in.path"))
     longest = found.groupBy(F.col("host").alias("_host"), F.col("path").alias("_path")).agg(F.max(F.struct(
