@@ -2,8 +2,9 @@
 
 A plain banding scheme needs its own minhashes for every table. Here each document gets two small
 collections of keys, ``left`` and ``right``, and every pair (left key, right key) names a table's
-bucket: 8 + 8 keys of 3 minhashes give 64 tables of 6 minhashes for the price of 48. Two sets of
-similarity 0.85 share a bucket with probability 0.999, more similar ones practically always.
+bucket: 8 + 8 keys of 3 minhashes give 64 tables of 6 minhashes for the price of 48. The number of keys
+follows from the similarity asked for: 8 a side for 0.85, 11 for 0.8. Two sets just that similar share no
+bucket in one case of a thousand at most, more similar ones practically never.
 
 Buckets only propose. Documents that buckets connect form a family; a family's full shingle sets are
 compared exactly, block by block: first its leading block with every block, then every document that
@@ -14,6 +15,7 @@ is compared, a family of any size is spread over many tasks, and no list of pair
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +26,24 @@ from martkit.llm.words import chunks, mixed, shingle_sets
 from martkit.operators.components import component_labels
 from martkit.session import cut_lineage, new_run_dir
 
-SIDE_KEYS, KEY_HASHES = 8, 3
+KEY_HASHES, MISSED = 3, 0.001
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 1 << 19
-_SEEDS = mixed(np.arange(1, 2 * SIDE_KEYS * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+FAMILY_PARTS = 64
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def side_keys(percent: int) -> int:
+    """Keys a side with which sets of that similarity share no bucket in a share ``MISSED`` of cases at most."""
+    return max(1, ceil(log(MISSED / 2) / log(1 - min(percent / 100, 0.999) ** KEY_HASHES)))
+
+
+def _signature(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The keys of both collections: each combines a few minhashes and its own place."""
-    least = np.full(len(_SEEDS), np.iinfo(np.uint64).max)
+    least = np.full(len(seeds), np.iinfo(np.uint64).max)
     for a in range(0, len(shingles), 4096):
-        part = shingles[a:a + 4096, None] * _SEEDS
+        part = shingles[a:a + 4096, None] * seeds
         np.minimum(least, (part ^ (part >> np.uint64(32))).min(0), out=least)
-    keys = np.arange(2 * SIDE_KEYS, dtype=np.uint64)
-    for column in least.reshape(2 * SIDE_KEYS, KEY_HASHES).T:
+    keys = np.arange(len(seeds) // KEY_HASHES, dtype=np.uint64)
+    for column in least.reshape(-1, KEY_HASHES).T:
         keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.view(np.int64)
 
@@ -45,7 +52,9 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
-def _signatures(words: int):
+def _signatures(words: int, keys_each: int):
+    seeds = mixed(np.arange(1, keys_each * KEY_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, bounds in chunks(batch):
@@ -53,9 +62,9 @@ def _signatures(words: int):
                 for s in shingle_sets(data, bounds, words):
                     sizes.append(len(s))
                     ids.append(_set_id(s) if len(s) else None)
-                    keys.append(_signature(s) if len(s) else np.zeros(2 * SIDE_KEYS, np.int64))
+                    keys.append(_signature(s, seeds) if len(s) else np.zeros(keys_each, np.int64))
                 flat = pa.array(np.concatenate(keys))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, 2 * SIDE_KEYS, dtype=np.int32)), flat)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, keys_each, dtype=np.int32)), flat)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists],
                     ["doc_id", "text_key", "n_shingles", "set_id", "keys"])
@@ -125,16 +134,23 @@ def _confirm(words: int, percent: int):
     return run
 
 
+def _beside(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row of ``facts`` per family to ``rows``, most of which may be of one family, dealt to many tasks."""
+    dealt = facts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FAMILY_PARTS - 1))))
+    return rows.withColumn("part", F.pmod(F.xxhash64("set_id"), F.lit(FAMILY_PARTS)).cast("int")) \
+        .join(dealt, ["family", "part"], how).drop("part")
+
+
 def _compare(members: DataFrame, probes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links between each family's ``probes`` and all its ``members``, block with block."""
-    probe_blocks = probes.groupBy("family").agg((F.max("probe_block") + 1).alias("probe_blocks"))
-    block: list[Column] = [F.col("family"), F.col("block"), F.col("probe_block")]
-    everyone = members.join(probe_blocks, "family") \
-        .withColumn("probe_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("probe_blocks") - 1)))
-    spread = probes.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-        .filter((F.col("block") != F.col("own_block")))
-    rows = everyone.select(F.xxhash64(*block).alias("at"), "set_id", "text") \
-        .union(spread.select(F.xxhash64(*block).alias("at"), "set_id", "text"))
+    """Confirmed links between each family's ``probes`` and all its ``members``, block with block.
+
+    ``members`` say in how many ``probe_blocks`` their family's probes come, ``probes`` in which ``probe_block``.
+    """
+    at = F.xxhash64("family", "block", "probe_block").alias("at")
+    everyone = members.withColumn("probe_block", F.explode(F.expr("sequence(0L, probe_blocks - 1)")))
+    spread = probes.withColumn("own_block", F.col("block")) \
+        .withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)"))).filter("block != own_block")
+    rows = everyone.select(at, "set_id", "text").union(spread.select(at, "set_id", "text"))
     return rows.repartition("at").sortWithinPartitions("at").mapInArrow(_confirm(words, percent), "a long, b long")
 
 
@@ -149,17 +165,17 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     part in links; a group of such rows alone has a NULL ``component_id`` and is kept. Further columns
     are ignored.
     """
-    spark = docs.sparkSession
+    spark, side = docs.sparkSession, side_keys(percent)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     signed = cut_lineage(texts.mapInArrow(
-        _signatures(words), "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>"))
+        _signatures(words, 2 * side), "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>"))
     sets = signed.filter("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("keys").alias("keys"),
         F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("low_id"))
     sets = cut_lineage(sets)
 
-    table = f"flatten(transform(slice(keys, 1, {SIDE_KEYS}), l -> " \
-            f"transform(slice(keys, {SIDE_KEYS + 1}, {SIDE_KEYS}), r -> l ^ r)))"
+    table = f"flatten(transform(slice(keys, 1, {side}), l -> " \
+            f"transform(slice(keys, {side + 1}, {side}), r -> l ^ r)))"
     buckets = sets.select("set_id", F.explode(F.expr(table)).alias("bucket"))
     firsts = buckets.groupBy("bucket").agg(F.min("set_id").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     proposed = buckets.join(firsts, "bucket").select(F.col("set_id").alias("a"), "b").filter("a != b")
@@ -167,22 +183,26 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
 
     placed = sets.join(families, "set_id")
     blocks = placed.groupBy("family").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    placed = placed.join(blocks, "family").select(
-        "family", "blocks", "set_id", F.expr("pmod(xxhash64(set_id), blocks)").alias("block"),
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")).filter("blocks > 1")
+    placed = _beside(placed, blocks, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))).select(
+        "family", "blocks", "set_id", F.expr("pmod(xxhash64(set_id, 7), blocks)").alias("block"),
         F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
     stored = f"{new_run_dir(spark, 'near_dedup')}/members"
     texts.join(placed, texts["text_key"].eqNullSafe(placed["_key"]) & texts["doc_id"].eqNullSafe(placed["_id"])) \
         .select("family", "blocks", "set_id", "block", "text").write.parquet(stored)
     members = spark.read.parquet(stored)
 
-    leading = members.filter("block = 0").withColumn("own_block", F.col("block")) \
-        .withColumn("probe_block", F.lit(0).cast("long"))
-    labels = component_labels(_compare(members, leading, words, percent))
+    once = members.withColumn("probe_blocks", F.lit(1).cast("long"))
+    leading = members.filter("block = 0").withColumn("probe_block", F.lit(0).cast("long"))
+    labels = component_labels(_compare(once, leading, words, percent))
     wide = members.filter("blocks > 1")
     if wide.limit(1).count():
-        more = _compare(wide, _outsiders(wide, labels), words, percent)
-        labels = component_labels(labels.toDF("a", "b").union(more))
+        outside = cut_lineage(_outsiders(wide.select("family", "set_id"), labels))
+        counts = outside.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("probe_blocks"))
+        wide = _beside(wide, counts)
+        probes = wide.join(outside.select("set_id"), "set_id") \
+            .withColumn("probe_block", F.expr("pmod(xxhash64(set_id, 9), probe_blocks)"))
+        labels = component_labels(labels.toDF("a", "b").union(_compare(wide, probes, words, percent)))
     labels = labels.withColumnRenamed("node", "set_id")
 
     named = sets.select("set_id", "low_id").join(labels, "set_id")
@@ -197,16 +217,12 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
 
 
 def _outsiders(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members outside their family's largest group so far, numbered in probe blocks."""
-    grouped = members.select("family", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
+    """``family, set_id`` of members outside their family's largest group so far."""
+    grouped = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("label", F.coalesce("label", "set_id"))
     sizes = grouped.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("family").agg(F.max(F.struct("n", "label")).alias("most"))
-    outside = grouped.join(largest, "family").filter("label != most.label").select("set_id")
-    probes = members.join(outside, "set_id").withColumn("own_block", F.lit(-1).cast("long"))
-    count = probes.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("_n"))
-    return probes.join(count, "family") \
-        .withColumn("probe_block", F.expr("pmod(xxhash64(set_id, 7), _n)")).drop("_n")
+    return _beside(grouped, largest).filter("label != most.label").select("family", "set_id")
 
 
 def without_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,11 +230,10 @@ def without_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 8
 
     Repeated rows (same id and text) count as copies of one document: one row stays.
     """
-    kept = near_duplicates(docs, words=words, percent=percent).filter("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    return keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"]),
-                      "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    kept = near_duplicates(docs, words=words, percent=percent).filter("kept").select("doc_id", "text_key").distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_key"] == kept["text_key"]),
+                     "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
 
 
 def near_duplicates_job(spark: SparkSession, source: str) -> DataFrame:
