@@ -11,6 +11,7 @@ Items of a few words are no more than a phrase: they are leaks where they stand
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martkit.llm.words import WordList, chunks, mixed, word_hashes
-from martkit.session import cut_lineage
+from martkit.session import new_run_dir
 
 PASSAGE, STRIDE = 64, 32
 RARE_WORDS, SHARED_WORDS, ANSWER_WORDS = 8, 3, 5
@@ -40,32 +41,72 @@ def _document_counts(lookup: WordList):
     return run
 
 
-def _passages(lookup: WordList, margin: int):
-    """Passages with enough listed words, and ``margin`` words on either side to compare with the item."""
+@dataclass
+class _Part:
+    """A few hundred items that are searched in one space."""
+
+    asked: list[tuple]  # (item, word hashes)
+    pieces: list[int]  # the item of each passage-sized piece
+    rarest: list[np.ndarray]  # each piece's rarest words, as places in ``vocabulary``
+    vocabulary: np.ndarray  # places in the list of all items' words
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, asked: list[tuple], lookup: WordList, holds: np.ndarray, documents: int) -> _Part:
+        # A passage of a document holds at least half the rare words of any copied piece of its own length.
+        pieces = [(j, piece) for j, (_, h) in enumerate(asked) for piece in np.array_split(h, -(-len(h) // PASSAGE))]
+        rarest = []
+        for _, h in pieces:
+            own = np.unique(lookup.find(h)[1])
+            rarest.append(own[np.argsort(holds[own], kind="stable")[:RARE_WORDS]])
+        vocabulary = np.unique(np.concatenate(rarest))
+        return cls(asked, [j for j, _ in pieces], [np.searchsorted(vocabulary, r) for r in rarest], vocabulary,
+                   np.log((documents + 1) / (holds[vocabulary] + 1)) + 0.01)
+
+    def margins(self) -> np.ndarray:
+        """Length of the longest item that each word of the vocabulary stands for."""
+        out = np.zeros(len(self.vocabulary), np.int64)
+        for j, words in zip(self.pieces, self.rarest):
+            out[words] = np.maximum(out[words], len(self.asked[j][1]))
+        return out
+
+
+def _passages(lookup: WordList, parts: list[_Part]):
+    """Passages that share enough words with a part, and the words around them to compare with its items."""
+    uses = np.concatenate([np.stack([p.vocabulary, np.full(len(p.vocabulary), n), np.arange(len(p.vocabulary)), p.margins()])
+                           for n, p in enumerate(parts)], axis=1)
+    uses = uses[:, np.argsort(lookup.words[uses[0]], kind="stable")]
+    known = WordList(np.unique(lookup.words[uses[0]]))
+    first = np.searchsorted(lookup.words[uses[0]], known.words)
+    times = np.diff(np.append(first, uses.shape[1]))
+    _, use_part, use_word, margin = uses
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, bounds in chunks(batch):
                 hashes, rows = word_hashes(data, bounds)
-                at, word = lookup.find(hashes)
+                at, word = known.find(hashes)
+                n = times[word]
+                use = np.repeat(first[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                at = np.repeat(at, n)
                 owner = np.searchsorted(rows, at, "right") - 1
                 step = (at - rows[owner]) // STRIDE
                 # Each word lies in the passage that starts in its stride and in the one before.
-                place = np.concatenate([np.stack([owner, step]), np.stack([owner, step - 1])], axis=1)
-                both = np.concatenate([place, np.tile(word, 2)[None]])[:, np.concatenate([step, step - 1]) >= 0]
-                both = np.unique(both, axis=1)
-                heads = np.flatnonzero(np.append(True, (both[:2, 1:] != both[:2, :-1]).any(0))) if both.size else []
+                both = np.concatenate([np.stack([owner, s, use_part[use], use]) for s in (step, step - 1)], axis=1)
+                both = np.unique(both[:, both[1] >= 0], axis=1)
+                heads = np.flatnonzero(np.append(True, (both[:3, 1:] != both[:3, :-1]).any(0))) if both.size else []
                 ends = np.append(heads[1:], both.shape[1]) if len(heads) else []
-                ids, words, near = [], [], []
+                ids, groups, words, near = [], [], [], []
                 for a, b in zip(heads, ends):
                     if b - a >= SHARED_WORDS:
-                        i, start = both[0, a], rows[both[0, a]] + both[1, a] * STRIDE
+                        i, start, wide = both[0, a], rows[both[0, a]] + both[1, a] * STRIDE, margin[both[3, a:b]].max()
                         ids.append(i)
-                        words.append(both[2, a:b])
-                        near.append(hashes[max(rows[i], start - margin):min(rows[i + 1], start + PASSAGE + margin)].view(np.int64))
+                        groups.append(both[2, a])
+                        words.append(use_word[both[3, a:b]])
+                        near.append(hashes[max(rows[i], start - wide):min(rows[i + 1], start + PASSAGE + wide)].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(ids, pa.int64())), pa.array(words, pa.list_(pa.int64())),
-                     pa.array(near, pa.list_(pa.int64()))], ["doc_id", "words", "near"])
+                     pa.array(near, pa.list_(pa.int64())), pa.array(groups, pa.int32())], ["doc_id", "words", "near", "part"])
     return run
 
 
@@ -119,54 +160,54 @@ def _common(item: np.ndarray, text: np.ndarray) -> int:
     return int(best[-1])
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame, *, rank: int = 256, items_per_pass: int = 250,
+def leaked_passages(docs: DataFrame, benchmark: DataFrame, *, rank: int = 256, items_per_part: int = 250,
                     near: float = 0.35, covered: float = 0.7, with_answer: float = 0.5) -> DataFrame:
     """``doc_id, item_id, cosine, covered, answer``: which items of ``benchmark`` each document holds.
 
     ``benchmark`` has ``item_id`` and ``text``; its last five words count as the answer. ``covered`` is the
-    share of the item's words that the document has in order. The documents are read twice for every
-    ``items_per_pass`` items, which bounds what a task holds. Items with fewer than eight words must occur
-    word for word. Items without words are left out; documents with a NULL id are reported as NULL.
-    Repeated rows give one row. Further columns are ignored.
+    share of the item's words that the document has in order. The documents are read twice, or three times
+    if there are short items, however many items there are; each task holds 8 bytes for every word of the
+    benchmark. ``items_per_part`` items share a space of ``rank`` dimensions. Items with fewer than eight
+    words must occur word for word. Items without words are left out; documents with a NULL id are reported
+    as NULL. Repeated rows give one row. Further columns are ignored.
     """
-    texts = docs.select("doc_id", "text")
-    items = benchmark.filter("text is not null").select("item_id", "text").distinct()
-    passes = -(-items.count() // items_per_pass)
-    found = docs.sparkSession.createDataFrame([], T.StructType([
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
+    items = benchmark.filter("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text")
+    schema = T.StructType([
         texts.schema["doc_id"], items.schema["item_id"], T.StructField("cosine", T.DoubleType()),
-        T.StructField("covered", T.DoubleType()), T.StructField("answer", T.BooleanType())]))
-    for n in range(passes):
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).toArrow().combine_chunks()
-        for batch in part.to_batches():
-            found = found.union(_search(texts, batch, rank, near, covered, with_answer, found.schema))
-    return found.groupBy("doc_id", "item_id").agg(*(F.max(c).alias(c) for c in ("cosine", "covered", "answer")))
-
-
-def _search(texts: DataFrame, items: pa.RecordBatch, rank: int, near: float, covered: float, with_answer: float,
-            schema) -> DataFrame:
-    every = [(name, h) for part, data, bounds in chunks(items) for name, h in zip(
+        T.StructField("covered", T.DoubleType()), T.StructField("answer", T.BooleanType())])
+    listed = items.toArrow()
+    kind = listed.schema.field(0).type
+    every = [(name, h) for batch in listed.to_batches() for part, data, bounds in chunks(batch) for name, h in zip(
         part.column(0).to_pylist(), np.split(*(lambda h, rows: (h, rows[1:-1]))(*word_hashes(data, bounds)))) if len(h)]
     asked, short = [x for x in every if len(x[1]) >= PHRASE], [x for x in every if len(x[1]) < PHRASE]
-    phrases = texts.mapInArrow(_phrases(short, items.schema.field(0).type, schema.names), schema) if short else None
-    if not asked:
-        return phrases if short else texts.sparkSession.createDataFrame([], schema)
-    # A passage of a document holds at least half the rare words of any copied piece of its own length.
-    pieces = [(j, piece) for j, (_, h) in enumerate(asked) for piece in np.array_split(h, -(-len(h) // PASSAGE))]
-    lookup = WordList(np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for _, h in asked)])))
-    counted = {r["word"]: r["n"] for r in texts.mapInArrow(_document_counts(lookup), "word long, n long")
-               .groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    holds = np.array([counted.get(i, 0) for i in range(len(lookup.words))])
-    rarest = []
-    for _, h in pieces:
-        own = np.unique(lookup.find(h)[1])
-        rarest.append(own[np.argsort(holds[own], kind="stable")[:RARE_WORDS]])
-    vocabulary = np.unique(np.concatenate([np.zeros(0, np.int64), *rarest]))
-    weight = np.log((counted.get(-1, 0) + 1) / (holds[vocabulary] + 1)) + 0.01
-    known = WordList(lookup.words[vocabulary])
-    margin = max([len(h) for _, h in asked], default=0)
-    passages = cut_lineage(texts.mapInArrow(_passages(known, margin), T.StructType([
-        texts.schema["doc_id"], *(T.StructField(name, T.ArrayType(T.LongType())) for name in ("words", "near"))])))
+    found = spark.createDataFrame([], schema)
+    if short:
+        found = found.union(texts.mapInArrow(_phrases(short, kind, schema.names), schema))
+    if asked:
+        lookup = WordList(np.unique(np.concatenate([h for _, h in asked])))
+        counted = {r["word"]: r["n"] for r in texts.mapInArrow(_document_counts(lookup), "word long, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")).collect()}
+        holds = np.array([counted.get(i, 0) for i in range(len(lookup.words))])
+        parts = [_Part.of(asked[n:n + items_per_part], lookup, holds, counted.get(-1, 0))
+                 for n in range(0, len(asked), items_per_part)]
+        kept = T.StructType([texts.schema["doc_id"], *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("words", "near")),
+                             T.StructField("part", T.IntegerType())])
+        stored = f"{new_run_dir(spark, 'decontamination')}/passages"
+        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        texts.mapInArrow(_passages(lookup, parts), kept) \
+            .repartition("part", F.pmod(F.xxhash64("doc_id", "words"), F.lit(slices))).write.partitionBy("part").parquet(stored)
+        passages = spark.read.schema(kept).parquet(stored)
+        for n, part in enumerate(parts):
+            found = found.union(_search(passages.filter(F.col("part") == n).drop("part"), part, kind, rank, near, covered,
+                                        with_answer, schema))
+    return found.groupBy("doc_id", "item_id").agg(*(F.max(c).alias(c) for c in ("cosine", "covered", "answer")))
+
 
+def _search(passages: DataFrame, part: _Part, kind: pa.DataType, rank: int, near: float, covered: float,
+            with_answer: float, schema: T.StructType) -> DataFrame:
+    """Leaks of the part's items among its passages."""
+    asked, pieces, vocabulary, weight = part.asked, part.pieces, part.vocabulary, part.weight
     width = min(rank, len(vocabulary))
     probe = np.random.default_rng(3).standard_normal((len(vocabulary), width))
 
@@ -187,7 +228,7 @@ def _search(texts: DataFrame, items: pa.RecordBatch, rank: int, near: float, cov
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()),
                                           pa.array(list(sums.values()), pa.list_(pa.float64()))], ["word", "y"])
 
-    asked_vectors = _vectors([np.searchsorted(vocabulary, r) for r in rarest], weight)
+    asked_vectors = _vectors(part.rarest, weight)
     sketch = asked_vectors.T @ (asked_vectors @ probe)
     kinds = "word long, y array<double>"
     sums = passages.select("words").mapInArrow(spread, kinds).repartition("word").mapInArrow(add_up, kinds).toArrow()
@@ -200,12 +241,12 @@ def _search(texts: DataFrame, items: pa.RecordBatch, rank: int, near: float, cov
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, len(batch), 1000):
-                part = batch.slice(a, 1000)
-                cosine = unit(_vectors(part.column(1).to_pylist(), weight) @ space) @ targets.T
+                some = batch.slice(a, 1000)
+                cosine = unit(_vectors(some.column(1).to_pylist(), weight) @ space) @ targets.T
                 hits = []
                 for i, piece in zip(*np.nonzero(cosine >= near)):
-                    j = pieces[piece][0]
-                    item, text = asked[j][1], part.column(2)[int(i)].values.to_numpy().view(np.uint64)
+                    j = pieces[piece]
+                    item, text = asked[j][1], some.column(2)[int(i)].values.to_numpy().view(np.uint64)
                     share = _common(item, text) / len(item)
                     answer = _common(item[-ANSWER_WORDS:], text) == ANSWER_WORDS
                     if share >= covered or answer and share >= with_answer:
@@ -213,17 +254,16 @@ def _search(texts: DataFrame, items: pa.RecordBatch, rank: int, near: float, cov
                 if hits:
                     rows, names, *rest = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(rows)), pa.array(names, items.schema.field(0).type), *map(pa.array, rest)],
+                        [some.column(0).take(pa.array(rows)), pa.array(names, kind), *map(pa.array, rest)],
                         schema.names)
 
-    found = passages.mapInArrow(compare, schema)
-    return found.union(phrases) if short else found
+    return passages.mapInArrow(compare, schema)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents in which ``leaked_passages`` finds a benchmark item."""
-    leaks = leaked_passages(docs, benchmark, **options).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_id"]), "left_anti")
+    leaks = leaked_passages(docs, benchmark, **options).select("doc_id").distinct()
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
 def leaked_passages_job(spark: SparkSession, source: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.llm.rows import packed, unpacked
 from martkit.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -96,12 +97,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         "times", "finish", (F.col("source_size") / F.col("target")).alias("_lap")) \
         .groupBy("_id", "_source", "_key").agg(F.max("times").alias("_times"), F.min("finish").alias("_finish"),
                                                F.first("_lap").alias("_lap"))
-    keyed = docs.drop("finish").withColumn("_text_key", F.xxhash64("text"))
-    return keyed.join(plan, keyed["doc_id"].eqNullSafe(plan["_id"]) & keyed["source"].eqNullSafe(plan["_source"])
-                      & (keyed["_text_key"] == plan["_key"])) \
+    docs = docs.drop("finish")
+    rows = packed(docs).withColumn("source", F.col(f"rest.c{docs.columns.index('source')}"))
+    mixed = rows.join(plan, rows["doc_id"].eqNullSafe(plan["_id"]) & rows["source"].eqNullSafe(plan["_source"])
+                      & (rows["text_key"] == plan["_key"])) \
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))) \
         .withColumn("finish", F.col("_finish") + F.col("_copy") * F.col("_lap")) \
-        .orderBy("finish").select(*[c for c in docs.columns if c != "finish"], "finish")
+        .orderBy("finish")
+    return unpacked(mixed, docs.columns, "finish")
 
 
 def mixed_sources_job(spark: SparkSession, source: str) -> DataFrame:

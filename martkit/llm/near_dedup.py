@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.rows import packed, unpacked
 from martkit.llm.words import chunks, mixed, shingle_sets
 from martkit.operators.components import component_labels
 from martkit.session import cut_lineage, new_run_dir
 
 KEY_HASHES, MISSED = 3, 0.001
 BLOCK_SETS, BLOCK_SHINGLES = 1000, 1 << 19
-FAMILY_PARTS = 64
+FAMILY_PARTS, FREQUENT = 64, 1000
 
 
 def side_keys(percent: int) -> int:
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
         _signatures(words, 2 * side), "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>"))
     sets = signed.filter("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.first("keys").alias("keys"),
-        F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("low_id"))
+        F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("low_id"), F.count(F.lit(1)).alias("copies"))
     sets = cut_lineage(sets)
 
     table = f"flatten(transform(slice(keys, 1, {side}), l -> " \
@@ -208,11 +209,16 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
     named = sets.select("set_id", "low_id").join(labels, "set_id")
     lowest = named.groupBy("label").agg(F.min("low_id").alias("linked_id"))
     named = named.join(lowest, "label").select("set_id", "linked_id")
-    named = sets.select("set_id", "low_id").join(named, "set_id", "left") \
-        .select("set_id", F.coalesce("linked_id", "low_id").alias("component_id"))
-    return signed.drop("keys").join(named, "set_id", "left").select(
-        "doc_id", "text_key", "n_shingles",
-        F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")) \
+    named = cut_lineage(sets.select("set_id", "low_id", "copies").join(named, "set_id", "left")
+                        .select("set_id", "copies", F.coalesce("linked_id", "low_id").alias("component_id")))
+    # Fewer than FREQUENT sets can each hold over one in FREQUENT of all rows; only those are broadcast.
+    frequent = F.broadcast(named.filter(F.col("copies") * FREQUENT > signed.count()).drop("copies"))
+    rows = signed.drop("keys")
+    alone = rows.filter("set_id is null").withColumn("component_id", F.col("doc_id"))
+    rows = rows.filter("set_id is not null")
+    others = rows.join(frequent, "set_id", "left_anti").join(named.drop("copies"), "set_id")
+    return rows.join(frequent, "set_id").unionByName(others).unionByName(alone) \
+        .select("doc_id", "text_key", "n_shingles", "component_id") \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -231,9 +237,9 @@ def without_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 8
     Repeated rows (same id and text) count as copies of one document: one row stays.
     """
     kept = near_duplicates(docs, words=words, percent=percent).filter("kept").select("doc_id", "text_key").distinct()
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*docs.columns).alias("row"))
-    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_key"] == kept["text_key"]),
-                     "left_semi").dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    rows = packed(docs)
+    same = rows["doc_id"].eqNullSafe(kept["doc_id"]) & (rows["text_key"] == kept["text_key"])
+    return unpacked(rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]), docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, source: str) -> DataFrame:

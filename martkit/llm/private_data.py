@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.rows import packed, unpacked
 from martkit.llm.words import chunks, word_hashes
 from martkit.session import cut_lineage
 
@@ -196,14 +197,15 @@ def without_personal_data(docs: DataFrame, **options) -> DataFrame:
     every revealing word removed. Overlapping finds are replaced as one, under the first one's kind."""
     found = personal_data(docs, **options).filter("size(spans) > 0") \
         .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).distinct()
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    rows = packed(docs)
     masked = """aggregate(array_sort(_spans, (x, y) -> case when x.a != y.a then x.a - y.a else y.b - x.b end),
         named_struct('out', '', 'at', 0), (s, f) -> case when f.b <= s.at then s else named_struct(
             'out', concat(s.out, substring(text, s.at + 1, f.a - s.at),
                           case when f.a < s.at or f.kind = 'term' then '' else concat('<', f.kind, '>') end), 'at', f.b) end,
         s -> concat(s.out, substring(text, s.at + 1)))"""
-    return keyed.join(found, keyed["doc_id"].eqNullSafe(found["_id"]) & (keyed["_text_key"] == found["_key"]), "left") \
-        .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.expr(masked))).select(docs.columns)
+    rows = rows.join(found, rows["doc_id"].eqNullSafe(found["_id"]) & (rows["text_key"] == found["_key"]), "left") \
+        .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.expr(masked)))
+    return unpacked(rows, docs.columns)
 
 
 def personal_data_job(spark: SparkSession, source: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.rows import packed, unpacked
 from martkit.session import cut_lineage
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -115,11 +116,12 @@ def without_secrets(docs: DataFrame, **options) -> DataFrame:
     Secrets shorter than a long run are replaced only where no letter or digit adjoins them."""
     found = find_secrets(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")) \
         .agg(F.expr("array_sort(collect_set(secret), (a, b) -> length(b) - length(a))").alias("_secrets"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    rows = packed(docs)
     masked = F.expr(rf"""aggregate(_secrets, text, (t, s) -> if(length(s) >= {MIN_LENGTH}, replace(t, s, '<secret>'),
         regexp_replace(t, concat(r'(?<![A-Za-z0-9])\Q', replace(s, r'\E', r'\E\\E\Q'), r'\E(?![A-Za-z0-9])'), '<secret>')))""")
-    return keyed.join(found, keyed["doc_id"].eqNullSafe(found["_id"]) & (keyed["_text_key"] == found["_key"]), "left") \
-        .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)
+    rows = rows.join(found, rows["doc_id"].eqNullSafe(found["_id"]) & (rows["text_key"] == found["_key"]), "left") \
+        .withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked))
+    return unpacked(rows, docs.columns)
 
 
 def secret_findings_job(spark: SparkSession, source: str) -> DataFrame:

@@ -55,6 +55,7 @@ def words(text):
 @pytest.mark.parametrize("block", [1000, 4])
 def test_near_duplicates_match_all_pairs(docs, texts, block, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SETS", block)
+    monkeypatch.setattr(near_dedup, "FREQUENT", block * 3)
     sets = [{tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if (w := words(t)) else set() for t in texts]
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
@@ -258,8 +259,9 @@ def test_leaks(docs, spark, texts):
     reworded[3], reworded[17] = "other", "words"
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(reworded)), (3, "much too short"), (4, None),
                                        (5, " ".join(reversed(item)))], "item_id long, text string")
-    got = {(r["doc_id"], r["item_id"]) for r in leaked_passages(docs, benchmark).collect()}
-    assert got == {(where, 1), (where, 2)}
+    for items in (250, 1):
+        got = {(r["doc_id"], r["item_id"]) for r in leaked_passages(docs, benchmark, items_per_part=items).collect()}
+        assert got == {(where, 1), (where, 2)}
     assert without_leaks(docs, benchmark.filter("item_id = 3")).count() == docs.count()
 
 
@@ -274,3 +276,29 @@ def test_long_and_short_items_leak(spark):
                                   (4, "rising")] + [(i, common) for i in range(10, 30)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "blue moon rising"), (3, "")], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in leaked_passages(docs, benchmark).collect()} == {(1, 1), (2, 2)}
+
+
+def test_further_columns_keep_their_names_and_values(spark):
+    # Made-up texts: a password, a phone number and prose, with columns named like those that joins could need.
+    names = ["_id", "_key", "_text_key", "_copy", "_times", "_finish", "_spans", "_secrets", "_source", "text_key", "rest",
+             "c0", "kept", "words", "part"]
+    rng = random.Random(6)
+    prose = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(30))
+    rows = [(i, f"{prose()} password = hunter{i}x! call +44 20 7946 095{i}", "web", *[f"{n}{i}" for n in names]) for i in range(6)]
+    docs = spark.createDataFrame(rows, ", ".join(f"`{c}` string" if c != "doc_id" else "doc_id long"
+                                                 for c in ("doc_id", "text", "source", *names)))
+    benchmark = spark.createDataFrame([(1, prose())], "item_id long, text string")
+    for out in (without_near_duplicates(docs), without_leaks(docs, benchmark), without_secrets(docs),
+                without_personal_data(docs), mixed_documents(docs).drop("finish")):
+        assert out.columns == docs.columns
+        got = {tuple(r)[2:] for r in out.collect()}
+        assert got == {r[2:] for r in rows}
+
+
+def test_empty_corpus(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    item = spark.createDataFrame([(1, "one two three four five six seven eight nine")], "item_id long, text string")
+    for out in (near_duplicates(docs), without_near_duplicates(docs), leaked_passages(docs, item), without_leaks(docs, benchmark),
+                find_secrets(docs), personal_data(docs), mix_sources(docs), mixed_documents(docs), shortened_texts(docs)):
+        assert out.count() == 0
