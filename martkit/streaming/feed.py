@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +25,7 @@ ACTIVITY_FEED_SCHEMA = T.StructType([
     T.StructField("event_at", T.TimestampNTZType()), T.StructField("action_id", T.IntegerType()),
     T.StructField("customer_id", T.LongType()), T.StructField("quantity", T.LongType()),
 ])
-# Stored per micro-batch by the hourly stream: counts per hour and action, plus one row with the
-# batch's greatest event time.
+# Stored per micro-batch by the hourly stream: counts and greatest event time per hour and action.
 COUNTS_SCHEMA = ("hour timestamp_ntz, action_id int, actions bigint, quantity bigint, "
                  "max_event_at timestamp_ntz, batch_id bigint")
 DEDUP_COLUMNS = ["uniq_id", "report_date", "event_at", "customer_id", "item_id", "quantity",
@@ -67,6 +68,9 @@ def _hourly_batch(spark: SparkSession, sink: str, lateness_hours: int):
     sees the same watermark as the first time.
     """
     seen = {"max": None, "loaded": False}
+    hour = F.date_trunc("hour", "event_at").alias("hour")
+    totals = [F.count(F.lit(1)).alias("actions"), F.sum("quantity").alias("quantity"), F.max("event_at").alias("max_event_at")]
+    latest_at = F.max("max_event_at").cast("string").alias("at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not seen["loaded"]:
@@ -74,25 +78,15 @@ def _hourly_batch(spark: SparkSession, sink: str, lateness_hours: int):
             if stored is not None:
                 seen["max"] = stored.filter(F.col("batch_id") < batch_id).agg(F.max("max_event_at")).first()[0]
             seen["loaded"] = True
-        kept = batch.filter(F.col("event_at").isNotNull())
+        recent = "event_at IS NOT NULL"
         if seen["max"] is not None:
-            watermark = F.lit(seen["max"].isoformat(sep=" ")).cast("timestamp_ntz") \
-                - F.make_dt_interval(hours=F.lit(lateness_hours))
-            kept = kept.filter(F.col("event_at") >= watermark)
-        counts = kept.groupBy(F.date_trunc("hour", "event_at").alias("hour"), "action_id").agg(
-            F.count(F.lit(1)).alias("actions"), F.sum("quantity").alias("quantity"),
-            F.lit(None).cast("timestamp_ntz").alias("max_event_at"))
-        batch_max = batch.agg(F.lit(None).cast("timestamp_ntz").alias("hour"), F.lit(None).cast("int").alias("action_id"),
-                              F.lit(0).cast("long").alias("actions"), F.lit(None).cast("long").alias("quantity"),
-                              F.max("event_at").alias("max_event_at"))
-        out = counts.unionByName(batch_max).persist()
-        try:
-            write_batch(out, f"{sink}/counts", batch_id)
-            latest = out.agg(F.max("max_event_at")).first()[0]
-        finally:
-            out.unpersist()
-        if latest is not None and (seen["max"] is None or latest > seen["max"]):
-            seen["max"] = latest
+            recent = f"event_at >= TIMESTAMP_NTZ'{seen['max'].isoformat(sep=' ')}' - INTERVAL '{lateness_hours}' HOUR"
+        # Dropped rows are older than earlier batches, so the kept ones hold the greatest event time.
+        counts, latest = batch.filter(recent).groupBy(hour, "action_id").agg(*totals), Observation()
+        write_batch(counts.observe(latest, latest_at), f"{sink}/counts", batch_id)
+        if latest.get["at"] is not None:
+            newest = dt.datetime.fromisoformat(latest.get["at"])
+            seen["max"] = newest if seen["max"] is None else max(seen["max"], newest)
     return apply
 
 

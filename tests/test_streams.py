@@ -61,6 +61,17 @@ def test_hourly_stream_drops_rows_behind_the_watermark(spark, workdir):
     assert got == [("2024-01-10 02:00:00", 3, 15), ("2024-01-12 02:00:00", 1, 2)]
 
 
+def test_hourly_stream_stores_counts_only_and_passes_reports_without_recent_rows(spark, workdir):
+    base = dt.datetime(2024, 1, 10)
+    rows = [("a", dt.date(2024, 1, 10), base + dt.timedelta(hours=90), 1, 1, 2), ("b", dt.date(2024, 1, 11), None, 1, 1, 3),
+            ("c", dt.date(2024, 1, 12), base, 1, 1, 4), ("d", dt.date(2024, 1, 13), base + dt.timedelta(hours=42), 1, 1, 5)]
+    source, ck, sink = f"{workdir}/src", f"{workdir}/ck", f"{workdir}/sink"
+    write_ordered(spark, spark.createDataFrame(rows, ACTIVITY_FEED_SCHEMA), source, "report_date")
+    feed.hourly_actions(spark, source, ck, sink)
+    stored = sorted((r["batch_id"], str(r["hour"]), r["quantity"]) for r in spark.read.parquet(f"{sink}/counts").collect())
+    assert stored == [(0, "2024-01-13 18:00:00", 2), (3, "2024-01-11 18:00:00", 5)]
+
+
 def test_latest_shipping_state_in_any_order(spark, workdir):
     t = dt.datetime(2024, 1, 1)
     rows = [(1, 7, "booked", "in_progress", t), (2, 7, "delivered", "finished", t + dt.timedelta(days=2)),
