@@ -4,11 +4,13 @@ import csv
 import datetime as dt
 import os
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from martkit.plans.landing import landed_sales_load_job, load_landed_sales
+from martkit.session import shared_dir
 from martkit.sources.landing import TEXT_OPTIONS, numbered_lines, read_landed_csv, text_rows
 from martkit.streaming.landing import load_landed_files, loaded_rows
 
@@ -61,6 +63,16 @@ def test_stream_loads_each_file_once(spark, workdir):
     assert spark.read.parquet(f"{target}/check_log").select("batch_id").distinct().count() == 2
 
 
+def test_stream_keeps_no_copy_of_the_landed_text(spark, workdir):
+    staging = Path(shared_dir(spark).removeprefix("file:")) / "martkit" / "staging"
+    folders = lambda: sorted(staging.iterdir()) if staging.exists() else []
+    before = folders()
+    os.makedirs(f"{workdir}/landing")
+    write(f"{workdir}/landing", "a.csv", [HEADER, LINES[0]])
+    load_landed_files(spark, f"{workdir}/landing", f"{workdir}/ck", f"{workdir}/target")
+    assert loaded_rows(spark, f"{workdir}/target").count() == 1 and folders() == before
+
+
 def test_one_large_file_is_read_by_several_tasks_with_exact_line_numbers(spark, workdir):
     lines = [f"made-up line {i} " + "x" * (i % 50) + "\r" * (i % 2) for i in range(1, 30_001)]
     for name, held in (("big+1 file.csv", lines), ("small.csv", ["", "one", ""]), ("none.csv", [])):
