@@ -25,13 +25,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     compare a flag) to flip its direction. Include a unique column last to make
     the choice deterministic.
     """
-    payload = [c for c in df.columns if c not in keys]
-    ranked = F.struct(*[_order_field(c, i) for i, c in enumerate(order)],
-                      F.struct(*payload).alias("_row"))
+    # Columns that the order names are read from there: a wide row isn't shuffled twice over.
+    places = {c: f"_o{i}" for i, c in enumerate(order) if isinstance(c, str) and c not in keys}
+    payload = [c for c in df.columns if c not in keys and c not in places]
+    ranked = F.struct(*[_order_field(c, i) for i, c in enumerate(order)], *[F.col(c).alias(f"_p{i}") for i, c in enumerate(payload)])
+    places |= {c: f"_p{i}" for i, c in enumerate(payload)}
     return (df.groupBy(*keys)
             .agg(F.max(ranked).alias("_best"))
-            .select(*keys, "_best._row.*")
-            .select(*df.columns))
+            .select(*[F.col("_best")[places[c]].alias(c) if c in places else c for c in df.columns]))
 
 
 def null_count(columns: Sequence[str]) -> Column:

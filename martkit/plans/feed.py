@@ -40,7 +40,7 @@ def copy_order() -> list[Column | str]:
     """Order of copies of one ``uniq_id``: the greatest wins."""
     rest = [c for c in FEED_COLUMNS if c not in ("uniq_id", "report_date", "event_at", "customer_id",
                                                   "payment_amount")]
-    return [F.col("report_date"), -null_count(FEED_COLUMNS), "event_at", "customer_id",
+    return ["report_date", -null_count(FEED_COLUMNS), "event_at", "customer_id",
             "payment_amount", *rest]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.plans.feed import current_rows, signed
-from martkit.session import cut_lineage
+from martkit.sources.sinks import stage
 from martkit.sources.tables import read_table
 
 # Smoothing weight (in rows) that pulls per-item and per-customer refund rates to the overall rate.
@@ -54,14 +54,15 @@ def refund_propensity(current: DataFrame, holdout_from: dt.datetime | None = Non
     marked ``held_out``. Item and customer refund rates are learned from training lines, and never from the
     line that they describe. Lines without an event time are left out.
     """
-    examples = refund_examples(current)
+    examples = stage(refund_examples(current))
     if holdout_from is None:
         lo, hi = examples.agg(F.min("event_at"), F.max("event_at")).first()
         holdout_from = lo + (hi - lo) * 4 / 5
     cut = F.lit(holdout_from.isoformat(sep=" ")).cast("timestamp_ntz")
-    examples = cut_lineage(examples.withColumn("train", F.col("event_at") < cut))
+    examples = examples.withColumn("train", F.col("event_at") < cut)
     prior = examples.filter("train").agg(F.avg("label")).first()[0] or 0.0
-    rated = _with_rate(_with_rate(examples, "item_id", prior, "item_rate"), "customer_id", prior, "cust_rate")
+    # Training, the held-out test and the result all read the rated lines.
+    rated = stage(_with_rate(_with_rate(examples, "item_id", prior, "item_rate"), "customer_id", prior, "cust_rate"))
 
     cols = ["item_rate", "cust_rate", "item_rate_log_rows", "cust_rate_log_rows", "weekday", "hour",
             "log_amount", "qty"]

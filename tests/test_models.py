@@ -65,6 +65,18 @@ def test_refund_model_ranks_held_out_lines_and_ignores_own_label(spark):
     assert all(r["spread"] < 0.3 for r in by_item)
 
 
+def test_refund_result_reads_lines_that_are_rated_once(spark, capsys):
+    start = dt.datetime(2024, 11, 1)
+    rows = [(f"u{i}", start + dt.timedelta(hours=i), i % 3, i % 7, 1, 10.0, "refunded" if i % 4 == 0 else "shipped") for i in range(100)]
+    scored, _ = models.refund_propensity(spark.createDataFrame(
+        rows, "uniq_id string, event_at timestamp_ntz, item_id long, customer_id long, quantity long, payment_amount double, status string"))
+    capsys.readouterr()
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan and "Exchange" not in plan
+    assert scored.count() == 100
+
+
 def test_demand_counts_sales_without_a_customer(spark):
     day = dt.datetime(2025, 1, 3, 12)
     current = spark.createDataFrame([(day, 1, None, 3, "shipped"), (day, 1, 7, 2, "shipped"), (day, 1, 7, 1, "refunded"),

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.operators.dedup import latest_per_key
 from martkit.operators.sketches import heavy_hitters, top_items
 from martkit.plans import activity, shoppers
 
@@ -82,3 +83,16 @@ def test_every_frequent_item_is_listed(spark):
     df = spark.range(3000).select((F.col("id") % 30).alias("item_id"))
     assert top_items(df, "item_id").count() == 30
     assert top_items(spark.range(1500).withColumnRenamed("id", "item_id"), "item_id").count() == 20
+
+
+def test_latest_per_key_holds_each_column_once(spark, capsys):
+    rows = spark.createDataFrame([(1, 2, "a", None), (1, 3, "b", 5), (1, None, "c", 6), (2, None, None, 7)],
+                                 "id long, at long, name string, other long")
+    latest = latest_per_key(rows, ["id"], ["at", F.col("name")])
+    assert sorted(tuple(r) for r in latest.collect()) == [(1, 3, "b", 5), (2, None, None, 7)]
+    latest = latest_per_key(rows, ["id"], ["at", "name", "other"])
+    capsys.readouterr()
+    latest.explain()
+    ranked = next(line for line in capsys.readouterr().out.splitlines() if "partial_max" in line)
+    assert ranked.split("partial_max")[1].count("name#") == 1
+    assert latest.columns == rows.columns
