@@ -5,6 +5,8 @@ Document passages that share several of them become TF-IDF vectors; a randomised
 passages vary most. Passages near an item in that space are candidates (a rotation inside the space, which
 is all that the last step of the decomposition adds, does not change a cosine). A candidate is a leak when
 the longest common subsequence of words covers most of the item, or half of it and the item's answer.
+Retrieval can leave out a passage in which an item's rarest words were replaced. A second look therefore compares
+every stretch of text that has as many of an item's words as a leak needs.
 Items of a few words are no more than a phrase: they are leaks where they stand word for word.
 """
 
@@ -160,14 +162,96 @@ def _common(item: np.ndarray, text: np.ndarray) -> int:
     return int(best[-1])
 
 
+def _needed(n: int, share: float) -> int:
+    """Fewest of ``n`` words that make up ``share`` of them."""
+    return max(int(np.searchsorted(np.arange(n + 1) / n, share)), 1)
+
+
+def _stretches(asked: list[tuple], lookup: WordList, holds: np.ndarray, covered: float, with_answer: float,
+               kind: pa.DataType, names: list[str]):
+    """Leaks in any stretch of text, whichever of an item's words it keeps.
+
+    A leak lacks at most ``n - needed`` of an item's ``n`` words. So of that many words and ``k`` more it has ``k``,
+    also of the rarest ones; or it has every word of the answer. Only stretches that pass one of these tests are compared.
+    """
+    test, word, weight, least, fewest = [], [], [], [], min(covered, with_answer)
+    for _, h in asked:
+        own, needed = lookup.find(h)[1], _needed(len(h), covered)
+        more = -(-needed // 4)
+        rarest = own[np.argsort(holds[own], kind="stable")[:len(h) - needed + more]]
+        for words, k in ((rarest, more), (own[-ANSWER_WORDS:], ANSWER_WORDS)):
+            distinct, times = np.unique(words, return_counts=True)
+            test.append(np.full(len(distinct), len(least)))
+            word.append(distinct)
+            weight.append(times)
+            least.append(k)
+    test, word, weight, least = *map(np.concatenate, (test, word, weight)), np.array(least)
+    spans = np.array([PASSAGE + 2 * len(h) for _, h in asked])
+    known = WordList(lookup.words[np.unique(word)])
+    by_word = np.argsort(word, kind="stable")
+    first = np.searchsorted(word[by_word], np.unique(word))
+    times = np.diff(np.append(first, len(word)))
+
+    def candidates(hashes: np.ndarray, rows: np.ndarray) -> set[tuple[int, int, int]]:
+        """Row, item and first word of each stretch of two spans that passes a test."""
+        at, found = known.find(hashes)
+        n = times[found]
+        use = by_word[np.repeat(first[found] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        at = np.repeat(at, n)
+        owner, cell = np.searchsorted(rows, at, "right") - 1, at // spans[test[use] // 2]
+        # Each word lies in the stretch that starts in its cell and in the one before.
+        cells = len(hashes) // PASSAGE + 2
+        place = owner * cells + cell + 1
+        keys = np.sort(np.concatenate([place, place - 1]) * len(test) + np.tile(use, 2))
+        keys = keys[np.diff(keys, prepend=-1) != 0]
+        if not len(keys):
+            return set()
+        place, use = np.divmod(keys, len(test))
+        heads = np.flatnonzero(np.append(True, (np.diff(place) != 0) | (np.diff(test[use]) != 0)))
+        heads = heads[np.add.reduceat(weight[use], heads) >= least[test[use[heads]]]]
+        (owner, cell), item = np.divmod(place[heads], cells), test[use[heads]] // 2
+        return set(zip(owner.tolist(), item.tolist(), ((cell - 1) * spans[item]).tolist()))
+
+    def held(item: np.ndarray, text: np.ndarray) -> tuple[float, bool] | None:
+        text = text[np.isin(text, item)]
+        share = _common(item, text) / len(item) if len(text) >= fewest * len(item) else 0
+        if share < fewest:
+            return None
+        answer = _common(item[-ANSWER_WORDS:], text) == ANSWER_WORDS
+        return (share, answer) if share >= covered or answer and share >= with_answer else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, bounds in chunks(batch):
+                hashes, rows = word_hashes(data, bounds)
+                hits = []
+                for i, j, start in candidates(hashes, rows):
+                    (name, item), span, top, end = asked[j], int(spans[j]), int(rows[i]), int(rows[i + 1])
+                    a, b = max(start, top), min(start + 2 * span, end)
+                    if np.isin(item, hashes[a:b]).mean() < fewest or not held(item, hashes[a:b]):
+                        continue
+                    # The same windows as around a passage, wherever the text stands among others.
+                    for begin in range(top - len(item), end, STRIDE):
+                        low, high = max(begin, top), min(begin + span, end)
+                        if a <= low and high <= b and (found := held(item, hashes[low:high])):
+                            hits.append((i, name, None, *found))
+                if hits:
+                    owner, found, *rest = zip(*hits)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(owner)), pa.array(found, kind),
+                         *(pa.array(x, t) for x, t in zip(rest, (pa.float64(), pa.float64(), pa.bool_())))], names)
+    return run
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, *, rank: int = 256, items_per_part: int = 250,
                     near: float = 0.35, covered: float = 0.7, with_answer: float = 0.5) -> DataFrame:
     """``doc_id, item_id, cosine, covered, answer``: which items of ``benchmark`` each document holds.
 
     ``benchmark`` has ``item_id`` and ``text``; its last five words count as the answer. ``covered`` is the
-    share of the item's words that the document has in order. The documents are read twice, or three times
-    if there are short items, however many items there are; each task holds 8 bytes for every word of the
-    benchmark. ``items_per_part`` items share a space of ``rank`` dimensions. Items with fewer than eight
+    share of the item's words that the document has in order, within 64 words and twice the item's length.
+    ``cosine`` is NULL for leaks that retrieval left out, as their nearest passage is not within ``near`` or shares too
+    few rare words. The documents are read three times, or four times if there are short items, however many
+    items there are; each task holds some 50 bytes for every word of the benchmark. ``items_per_part`` items share a space of ``rank`` dimensions. Items with fewer than eight
     words must occur word for word. Items without words are left out; documents with a NULL id are reported
     as NULL. Repeated rows give one row. Further columns are ignored.
     """
@@ -201,6 +285,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, *, rank: int = 256, i
         for n, part in enumerate(parts):
             found = found.union(_search(passages.filter(F.col("part") == n).drop("part"), part, kind, rank, near, covered,
                                         with_answer, schema))
+        found = found.union(texts.mapInArrow(_stretches(asked, lookup, holds, covered, with_answer, kind, schema.names), schema))
     return found.groupBy("doc_id", "item_id").agg(*(F.max(c).alias(c) for c in ("cosine", "covered", "answer")))
 
 

@@ -287,6 +287,25 @@ def test_long_and_short_items_leak(spark):
     assert {(r["doc_id"], r["item_id"]) for r in leaked_passages(docs, benchmark).collect()} == {(1, 1), (2, 2)}
 
 
+def test_leaks_without_the_rarest_words(spark):
+    # Made-up prose: copies of an item in which its ten rarest words, or all but half of it and its answer, are replaced.
+    rng = random.Random(9)
+    item = [f"w{rng.randrange(300)}" for _ in range(40)]
+    item[2:32:3] = [f"rare{k}" for k in range(10)]
+    reworded = [f"new{k}" if w.startswith("rare") else w for k, w in enumerate(item)]
+    half = [f"new{k}" if w.startswith("rare") or k % 3 == 0 and k < 30 else w for k, w in enumerate(item)]
+    less = [f"new{k}" if w.startswith("rare") or k in (0, 1, 3) else w for k, w in enumerate(item)]
+    other = lambda n: [f"v{rng.randrange(300)}" for _ in range(n)]
+    common = " ".join(f"w{i}" for i in range(300))
+    texts = {1: other(500) + reworded + other(77), 2: reworded, 3: other(90) + half + other(9), 4: other(90) + less[:-1] + other(90),
+             5: reworded[:20] + other(300) + reworded[20:]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] + [(i, common) for i in range(10, 30)],
+                                 "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r["doc_id"]: (r["covered"], r["answer"]) for r in leaked_passages(docs, benchmark).collect()}
+    assert got == {1: (0.75, True), 2: (0.75, True), 3: (0.5, True)}
+
+
 def test_further_columns_keep_their_names_and_values(spark):
     # Made-up texts: a password, a phone number and prose, with columns named like those that joins could need.
     names = ["_id", "_key", "_text_key", "_copy", "_times", "_finish", "_spans", "_secrets", "_source", "text_key", "rest",
