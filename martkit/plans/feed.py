@@ -461,13 +461,18 @@ class FeedWarehouse:
     def load_all(self, feed: DataFrame) -> None:
         """Build every table from ``feed`` in one pass per table."""
         s = self.spark
-        per_report = clean_feed(latest_per_key(feed.select(*FEED_COLUMNS), ["report_date", "uniq_id"],
-                                               copy_order()))
-        self._create(per_report.limit(0))
+        self._create(clean_feed(feed.select(*FEED_COLUMNS)).limit(0))
         if "staging" in self.outputs:
-            sinks.replace_partitions(s, self.t["staging"], per_report, "report_date", reads_target=False)
-        sinks.replace_partitions(s, self.t["current"], self._with_day(current_rows(feed)), "event_day",
-                                 reads_target=False)
+            # One shuffle brings copies together and deals the rows for writing.
+            dealt = feed.select(*FEED_COLUMNS, self._slice()).repartition("report_date", "_slice")
+            per_report = clean_feed(latest_per_key(dealt, ["report_date", "_slice", "uniq_id"], copy_order()))
+            sinks.replace_partitions(s, self.t["staging"], per_report, "report_date", reads_target=False, rebalance=False)
+            staged = self.staging().filter(sinks.partition_filter("report_date", sinks.distinct_values(feed, "report_date")))
+            sinks.replace_partitions(s, self.t["current"], self._last_reported(staged), "event_day", reads_target=False,
+                                     rebalance=False)
+        else:
+            sinks.replace_partitions(s, self.t["current"], self._with_day(current_rows(feed)), "event_day",
+                                     reads_target=False)
         self._write_id_days(s.table(self.t["current"]), "overwrite")
         cur = self.current()
         if "sales_fact" in self.outputs:
@@ -481,6 +486,26 @@ class FeedWarehouse:
         for load in self._stopped_loads():
             self._note(load, "done")
 
+    @staticmethod
+    def _slice() -> Column:
+        """Deals one day's rows to several tasks, copies of an id to the same one."""
+        return F.pmod(F.xxhash64("uniq_id"), F.lit(8)).alias("_slice")
+
+    def _last_reported(self, staged: DataFrame) -> DataFrame:
+        """Each id's row of its last report, dealt by event day.
+
+        Only ids and days are shuffled to find the replaced rows; whole rows are shuffled once, to meet those marks.
+        """
+        rows = self._with_day(staged)
+        place = ["uniq_id", "report_date", "event_day"]
+        replaced = rows.groupBy("uniq_id").agg(F.collect_list(F.struct("report_date", "event_day")).alias("places")) \
+            .filter(F.size("places") > 1).select("uniq_id", F.array_max("places").alias("last"), F.inline("places")) \
+            .filter(~F.col("report_date").eqNullSafe(F.col("last.report_date"))).select(*place, F.lit(True).alias("_replaced"))
+        marked = rows.withColumn("_replaced", F.lit(False)).unionByName(replaced, allowMissingColumns=True) \
+            .withColumn("_slice", self._slice()).repartition("event_day", "_slice")
+        return marked.withColumn("_replaced", F.max("_replaced").over(Window.partitionBy(*place, "_slice"))) \
+            .filter(~F.col("_replaced")).drop("_replaced", "_slice")
+
     def _rebuild_dimension(self, which: str) -> None:
         rows = self._latest_rows(dimension_candidates(self.current(), which), which)
         sinks.replace_partitions(self.spark, self.t[f"{which}_dim"], rows, "bucket",
@@ -491,7 +516,9 @@ class FeedWarehouse:
         return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
 
     def _write_id_days(self, rows: DataFrame, mode: str) -> None:
-        rows.select("uniq_id", "event_day", self._bucket("uniq_id").alias("bucket")).hint("rebalance", "bucket") \
+        listed = rows.select("uniq_id", "event_day", self._bucket("uniq_id").alias("bucket"))
+        # The whole history is written by its large tasks as they are, a report in one file for each bucket.
+        (listed if mode == "overwrite" else listed.hint("rebalance", "bucket")) \
             .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.root}/id_days")
 
     def _known_days(self, ids: DataFrame) -> DataFrame:

@@ -55,6 +55,28 @@ def test_load_all_equals_rebuild(spark, raw, workdir):
     assert snapshot(wh) == rebuilt(raw)
 
 
+def test_bulk_load_shuffles_whole_rows_once_for_each_table(spark, workdir, monkeypatch, capsys):
+    """Made-up history in which ids move to other days, and every report repeats some of them."""
+    raw = spark.createDataFrame([row(f"u{i}", d, f"2024-01-{(i * k) % 9 + 1:02} 10:00:00", i, 10, k, 1.0)
+                                 for k, d in enumerate((D1, D2, D3), 1) for i in range(0, 120, k)], ORDER_FEED_SCHEMA)
+    plans, replace = {}, feed.sinks.replace_partitions
+
+    def explained(spark, name, rows, column, **options):
+        dealt = rows.hint("rebalance", column) if options.get("rebalance", True) else rows
+        capsys.readouterr()
+        dealt.explain("formatted")
+        steps = capsys.readouterr().out.split("\n\n")
+        plans[column] = sum(") Exchange" in x and "uniq_id" in x for x in steps)
+        replace(spark, name, rows, column, **options)
+
+    monkeypatch.setattr(feed.sinks, "replace_partitions", explained)
+    wh = feed.FeedWarehouse(spark, workdir, ("staging",))
+    wh.load_all(raw)
+    assert sorted(wh.current().collect()) == sorted(feed.current_rows(raw).collect())
+    assert plans["report_date"] == 1
+    assert plans["event_day"] == 2  # the second one holds ids and days only
+
+
 @pytest.mark.parametrize("order", [[D1, D2, D3], [D3, D1, D2, D2], [D1, D1, D3, D2]])
 @pytest.mark.parametrize("kept", [1, 8])
 def test_one_by_one_equals_rebuild(spark, raw, workdir, order, kept, monkeypatch):
