@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.streaming.common import read_batches, run_available, start_with_partitions, write_batch
+from martkit.streaming.common import read_batches, run_available, start_stateful, write_batch
 
 ORDER_FEED_SCHEMA = T.StructType([
     T.StructField("uniq_id", T.StringType()), T.StructField("report_date", T.DateType()),
@@ -42,15 +42,15 @@ def dedup_events(spark: SparkSession, source: str, checkpoint: str, sink: str,
                  state_partitions: int | None = None) -> StreamingQuery:
     """Pass each ``uniq_id`` on once: the first report that delivers it wins.
 
-    The seen ids are the query's state (kept in the state store, RocksDB in
-    production), so a restart on the same checkpoint never emits an id twice.
+    The seen ids are the query's state (kept in RocksDB), so a restart on the
+    same checkpoint never emits an id twice.
     ``state_partitions`` fixes the number of state partitions when the
     checkpoint is new (size it to the id count; it cannot change later).
     """
-    events = report_stream(spark, source, ORDER_FEED_SCHEMA).dropDuplicates(["uniq_id"]).select(*DEDUP_COLUMNS)
+    events = report_stream(spark, source, ORDER_FEED_SCHEMA).select(*DEDUP_COLUMNS).dropDuplicates(["uniq_id"])
     writer = events.writeStream.foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    return run_available(start_with_partitions(spark, writer, state_partitions))
+    return run_available(start_stateful(spark, writer, state_partitions))
 
 
 def deduplicated(spark: SparkSession, sink: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.streaming.common import read_batches, run_available, start_with_partitions, write_batch
+from martkit.streaming.common import read_batches, run_available, start_stateful, write_batch
 
 STATE_CHANGE_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("shipping_id", T.LongType()),
@@ -34,7 +34,7 @@ def track_latest_state(spark: SparkSession, source: str, checkpoint: str, sink:
     writer = _latest(changes).writeStream.outputMode("update") \
         .foreachBatch(lambda df, batch_id: write_batch(df, sink, batch_id)) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    return run_available(start_with_partitions(spark, writer, state_partitions))
+    return run_available(start_stateful(spark, writer, state_partitions))
 
 
 def latest_states(spark: SparkSession, sink: str) -> DataFrame:

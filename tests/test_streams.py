@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from martkit.streaming import feed, shipping
+from martkit.streaming import common, feed, shipping
 from martkit.streaming.feed import ACTIVITY_FEED_SCHEMA, ORDER_FEED_SCHEMA
 
 
@@ -44,6 +44,20 @@ def test_dedup_survives_restart(spark, workdir):
     assert out["u2"]["report_date"] == d1 and out["u3"]["report_date"] == d2
 
 
+def test_dedup_reads_and_stores_only_the_ids_of_a_new_report(spark, workdir):
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    source, ck, sink = f"{workdir}/src", f"{workdir}/ck", f"{workdir}/sink"
+    write_ordered(spark, feed_rows(spark, [(f"u{n}", d1, 1, 1) for n in range(500)]), f"{source}/a", "report_date")
+    settings = {key: spark.conf.get(key, None) for key in [*common.STATE_SETTINGS, "spark.sql.shuffle.partitions"]}
+    feed.dedup_events(spark, source, ck, sink, state_partitions=2)
+    assert settings == {key: spark.conf.get(key, None) for key in settings}
+    write_ordered(spark, feed_rows(spark, [("u7", d2, 1, 1), ("new", d2, 1, 1)]), f"{source}/b", "report_date")
+    progress = feed.dedup_events(spark, source, ck, sink, state_partitions=2).recentProgress[-1]
+    state = progress.stateOperators[0].customMetrics
+    assert (progress.numInputRows, state["rocksdbGetCount"], state["rocksdbPutCount"]) == (2, 2, 1)
+    assert feed.deduplicated(spark, sink).count() == 501
+
+
 def test_hourly_stream_drops_rows_behind_the_watermark(spark, workdir):
     base = dt.datetime(2024, 1, 10)
     rows = [("a", dt.date(2024, 1, 10), base + dt.timedelta(hours=50), 1, 1, 2),
