@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ CLASS_TOKENS = 2_000_000
 DISCOUNT, STRENGTH = 0.8, 1.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.6, 1.0
 BURN_IN, SAMPLES = 2, 3
+BLOCK = 1 << 18
 END = mixed(np.array([0xE0D], np.uint64))[0]
 
 
@@ -117,8 +117,9 @@ def _deal_tokens(frequent: WordList, classes: int, table: np.ndarray):
                     ends = np.searchsorted(task[order], np.arange(classes + 1))
                     for c in np.flatnonzero(np.diff(ends)):
                         at = order[ends[c]:ends[c + 1]]
+                        steps = np.diff(mark[at], prepend=np.uint32(0))
                         rows.append((first + c, chunk, customers[at].tobytes(), contexts[at].tobytes(),
-                                     np.diff(mark[at], prepend=np.uint32(0)).tobytes()))
+                                     steps.astype(np.min_scalar_type(steps.max())).tobytes()))
                 texts = [pa.array([x.to_pylist()] + [None] * (len(rows) - 1), pa.list_(x.type))
                          for x in (part.column(0), part.column(2))]
                 kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
@@ -145,23 +146,39 @@ def seat(n: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Gener
     return tables
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values, and the place of each value among them, in less memory than ``np.unique`` takes."""
+    order = np.argsort(values)
+    values = values[order]
+    first = np.append(True, values[1:] != values[:-1])
+    values = values[first]
+    place = np.empty(len(order), np.uint32)
+    place[order] = np.cumsum(first, dtype=np.uint32) - np.uint32(1)
+    return values, place
+
+
 def probabilities(words: np.ndarray, contexts: np.ndarray, train: np.ndarray, seed: int,
-                  outcomes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Training count of each token's word, and its averaged probability given the context.
+                  outcomes: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Training count of each token's word, its averaged probability given the context, and how many words were trained.
 
     ``train`` says how often each token counts. There are ``outcomes`` possible words; by default those that
     occur in training and one for all others. Where outcomes are given, the discount follows from how many
     pairs occur once and twice, as few outcomes repeat far more than words do.
     """
     rng = np.random.default_rng(seed)
-    _, word = np.unique(words, return_inverse=True)
-    count = np.bincount(word, train, word.max() + 1)
-    cells, cell = np.unique(contexts.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64), return_inverse=True)
+    word = _distinct(words)[1]
+    del words
+    count = np.bincount(word, train)
+    pairs = contexts.astype(np.uint64)
+    pairs <<= np.uint64(32)
+    pairs |= word
+    del word, contexts
+    cells, cell = _distinct(pairs)
+    del pairs
     customers = np.bincount(cell, train, len(cells))
-    del word
     context, own = cells >> np.uint64(32), (cells & np.uint64(0xFFFFFFFF)).astype(np.int64)
     place = np.cumsum(np.append(False, context[1:] != context[:-1]))
-    taken = customers > 0
+    del cells, context, train
     discount = DISCOUNT
     if outcomes:
         once, twice = np.count_nonzero(customers == 1), np.count_nonzero(customers == 2)
@@ -169,60 +186,79 @@ def probabilities(words: np.ndarray, contexts: np.ndarray, train: np.ndarray, se
     size = place[-1] + 1
     total = np.bincount(place, customers, size)
     outcomes = outcomes or np.count_nonzero(count) + 1
-    tables = taken.astype(float)
+    tables = (customers > 0).astype(float)
+    several = np.flatnonzero(customers > 1)
     root = (count > 0).astype(float)
-    mean = np.zeros(len(cells))
+    mean = np.zeros(len(own))
     for sweep in range(BURN_IN + SAMPLES):
         guests = np.bincount(own, tables, len(count))
         parent = (guests - ROOT_DISCOUNT * root + (ROOT_STRENGTH + ROOT_DISCOUNT * root.sum()) / outcomes) \
             / (ROOT_STRENGTH + guests.sum())
         open_tables = np.bincount(place, tables, size)
-        fresh = (STRENGTH + discount * open_tables[place]) * parent[own]
-        if sweep >= BURN_IN:
-            mean += (customers - discount * tables + fresh) / (STRENGTH + total[place]) / SAMPLES
-        tables[taken] = seat(customers[taken], fresh[taken], discount, rng)
+        for a in range(0, len(own) if sweep >= BURN_IN else 0, BLOCK):
+            at = slice(a, a + BLOCK)
+            fresh = (STRENGTH + discount * open_tables[place[at]]) * parent[own[at]]
+            mean[at] += (customers[at] - discount * tables[at] + fresh) / (STRENGTH + total[place[at]]) / SAMPLES
+        fresh = (STRENGTH + discount * open_tables[place[several]]) * parent[own[several]]
+        tables[several] = seat(customers[several], fresh, discount, rng)
         guests = np.bincount(own, tables, len(count))
         held = guests > 0
         fresh = np.full(held.sum(), (ROOT_STRENGTH + ROOT_DISCOUNT * root.sum()) / outcomes)
         root[held] = seat(guests[held], fresh, ROOT_DISCOUNT, rng)
-    return count[own][cell], mean[cell]
+    return count[own][cell], mean[cell], np.count_nonzero(count)
 
 
-def _joined(held: pa.Table, name: str, kind: type) -> np.ndarray:
-    """The numbers in all rows of a binary column, end to end."""
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in held.column(name)])
+def _joined(parts: list[pa.Buffer], kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in parts])
 
 
-def _trained(held: pa.Table) -> np.ndarray:
-    return np.concatenate([np.cumsum(np.frombuffer(x.as_buffer(), np.uint32), dtype=np.uint32) & 1 for x in held.column("marks")])
+def _marks(steps: pa.Buffer, contexts: int) -> np.ndarray:
+    """Twice the text of each token, plus one if it is learnt from; ``contexts`` is the size of their 4-byte contexts."""
+    return np.cumsum(np.frombuffer(steps, f"u{4 * steps.size // contexts}"), dtype=np.uint32)
 
 
 def _score_task(classes: int, width: int):
-    """Sums for each text of each chunk: over the words of one class, or the classes after one task's contexts."""
-    return lambda key, held: _score(key[0].as_py(), held.combine_chunks(), classes, width)
-
-
-def _score(task: int, held: pa.Table, classes: int, width: int) -> pa.Table:
-    in_class = task < classes
-    texts = held.filter(pc.is_valid(held.column("doc_ids")))
-    out = [(r["chunk"], None, r["tokens"], r["doc_ids"], r["train"], 0) for r in texts.to_pylist()]
-    held = held.filter(pc.is_null(held.column("doc_ids"))).select(["chunk", "tokens", "contexts", "marks"]).sort_by("chunk")
-    if len(held):
-        words = _joined(held, "tokens", np.uint64 if in_class else np.min_scalar_type(width))
-        count, p = probabilities(words, _joined(held, "contexts", np.uint32), _trained(held), task, None if in_class else width)
-        types = len(np.unique(words[count > 0])) if in_class else 0
-        a = 0
-        for chunk, marks in zip(held.column("chunk").to_pylist(), held.column("marks")):
-            owner = np.cumsum(np.frombuffer(marks.as_buffer(), np.uint32), dtype=np.uint32) >> 1
-            b = a + len(owner)
-            texts, owner = np.unique(owner, return_inverse=True)
+    """Sums for each text of each chunk: over the words of one class, or the classes after one task's contexts.
+
+    The batches are all rows of one task. They are let go before its restaurants are seated.
+    """
+    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64())
+    names = ["chunk", "texts", "sums", "doc_ids", "train", "types"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            task = batch.column("task")[0].as_py()
+            texts = batch.filter(batch.column("doc_ids").is_valid())
+            yield pa.RecordBatch.from_arrays(
+                [texts.column("chunk"), pa.nulls(len(texts), pa.binary()), *map(texts.column, ("tokens", "doc_ids", "train")),
+                 pa.array(np.zeros(len(texts), np.int64))], names)
+            columns = [batch.column(c) for c in ("chunk", "tokens", "contexts", "marks")]
+            held += [(columns[0][i].as_py(), *(c[i].as_buffer() for c in columns[1:]))
+                     for i in np.flatnonzero(batch.column("doc_ids").is_null())]
+            del batch, texts, columns
+        if not held:
+            return
+        held.sort(key=lambda row: row[0])
+        in_class = task < classes
+        chunk, tokens, contexts, steps = zip(*held)
+        words = [_joined(tokens, np.uint64 if in_class else np.min_scalar_type(width)), _joined(contexts, np.uint32)]
+        marks = [_marks(x, c.size) for x, c in zip(steps, contexts)]
+        del held, tokens, contexts, steps
+        train = np.concatenate([(x & 1).astype(bool) for x in marks])
+        count, p, types = probabilities(words.pop(0), words.pop(), train, task, None if in_class else width)
+        types, a, out = types * in_class, 0, []
+        for i, mark in enumerate(marks):
+            b = a + len(mark)
+            texts, owner = np.unique(mark >> 1, return_inverse=True)
             sums = [np.bincount(owner, w) for w in (
                 np.zeros(b - a), in_class * (count[a:b] > 0), in_class * np.log10(count[a:b] + 1), np.log10(p[a:b]))]
-            out.append((chunk, texts.tobytes(), np.stack(sums).tobytes(), None, None, types))
+            out.append((chunk[i], texts.tobytes(), np.stack(sums).tobytes(), None, None, types))
             a, types = b, 0
-    kinds = (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.int64())
-    return pa.table([pa.array(x, t) for x, t in zip(zip(*out), kinds)],
-                    names=["chunk", "texts", "sums", "doc_ids", "train", "types"])
+            if len(out) == 100 or b == len(p):
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names)
+                out = []
+    return run
 
 
 def _add_up(key: tuple, held: pa.Table) -> pa.Table:
@@ -263,9 +299,9 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     dealt = rows.mapInArrow(
         _deal_tokens(frequent, classes, table),
         "task int, chunk long, tokens binary, contexts binary, marks binary, doc_ids array<long>, train array<boolean>")
-    dealt.groupBy("task").applyInArrow(_score_task(classes, width), "chunk long, texts binary, sums binary, "
-                                       "doc_ids array<long>, train array<boolean>, types long") \
-        .write.parquet(folder)
+    dealt.repartitionById(2 * classes, "task").mapInArrow(
+        _score_task(classes, width), "chunk long, texts binary, sums binary, "
+        "doc_ids array<long>, train array<boolean>, types long").write.parquet(folder)
     sums = spark.read.parquet(folder)
     types = (sums.agg(F.sum("types")).first()[0] or 0) + int(np.count_nonzero(table[:, classes:].sum(0)))
     scored = sums.groupBy("chunk").applyInArrow(

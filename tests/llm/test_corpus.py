@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -145,6 +146,18 @@ def test_language_model_probabilities_add_up():
     assert np.allclose(p.reshape(50, 30).sum(1), 1)
 
 
+@pytest.mark.parametrize("outcomes", [None, 100])
+def test_language_model_seats_tokens_in_little_memory(outcomes):
+    rng, n = np.random.default_rng(3), 300_000
+    draw = lambda top, kind: rng.integers(0, top, n, kind)
+    tracemalloc.start()
+    try:
+        language_model.probabilities(draw(outcomes or n // 4, np.uint64), draw(n // 4, np.uint32), draw(2, bool), 1, outcomes)
+        assert tracemalloc.get_traced_memory()[1] < 90 * n
+    finally:
+        tracemalloc.stop()
+
+
 def test_mix_meets_targets(docs):
     rows = mix_sources(docs).collect()
     total = sum(r["size"] for r in rows)
